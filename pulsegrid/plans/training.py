@@ -243,3 +243,138 @@ def label_trend_sample(spark: SparkSession, data_dir: str, per_label: int = 80)
 def approx_vital_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vital: exact non-null count and a median within 0.001*n ranks, in one pass."""
     return medians.approx_medians(interpolated_rows(spark, data_dir), VITALS, accuracy=10_000)
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -------------------------
+
+# Scan, clock, interpolation, median fill, windows and labels of the raw patient files.
+LABELLED_READINGS_SQL_CTE = r"""
+WITH files AS (
+    SELECT substr(file_name, 1, length(file_name) - 4) AS patient_id, string_split(body, chr(10)) AS lines
+    FROM patient_files WHERE suffix(file_name, '.psv')
+), located AS (
+    SELECT patient_id, lines,
+           list_position(list_transform(string_split(lines[1], '|'), lambda h: trim(h)), 'Temp') AS p_t,
+           list_position(list_transform(string_split(lines[1], '|'), lambda h: trim(h)), 'HR') AS p_h,
+           list_position(list_transform(string_split(lines[1], '|'), lambda h: trim(h)), 'O2Sat') AS p_s,
+           list_position(list_transform(string_split(lines[1], '|'), lambda h: trim(h)), 'Resp') AS p_r
+    FROM files
+), line_rows AS (
+    SELECT patient_id, p_t, p_h, p_s, p_r, unnest(lines) AS line, generate_subscripts(lines, 1) AS i
+    FROM located
+    WHERE p_t IS NOT NULL AND p_h IS NOT NULL AND p_s IS NOT NULL AND p_r IS NOT NULL
+), cells AS (
+    SELECT patient_id, CAST(i - 2 AS INTEGER) AS row_idx, string_split(line, '|') AS f, p_t, p_h, p_s, p_r
+    FROM line_rows WHERE i >= 2 AND trim(line) <> ''
+), typed AS (
+    SELECT patient_id, row_idx,
+           to_timestamp(1577836800 + row_idx * 3600) AS ts,
+           CASE WHEN regexp_full_match(trim(f[p_t]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     AND isfinite(CAST(trim(f[p_t]) AS DOUBLE)) THEN CAST(trim(f[p_t]) AS DOUBLE) END AS temperature,
+           CASE WHEN regexp_full_match(trim(f[p_h]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     AND isfinite(CAST(trim(f[p_h]) AS DOUBLE)) THEN CAST(trim(f[p_h]) AS DOUBLE) END AS heart_rate,
+           CASE WHEN regexp_full_match(trim(f[p_s]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     AND isfinite(CAST(trim(f[p_s]) AS DOUBLE)) THEN CAST(trim(f[p_s]) AS DOUBLE) END AS spo2,
+           CASE WHEN regexp_full_match(trim(f[p_r]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     AND isfinite(CAST(trim(f[p_r]) AS DOUBLE)) THEN CAST(trim(f[p_r]) AS DOUBLE) END AS respiratory_rate
+    FROM cells
+), bounds AS (
+    SELECT *,
+      last_value(CASE WHEN temperature IS NOT NULL THEN row_idx END IGNORE NULLS) OVER up AS t_i0,
+      last_value(temperature IGNORE NULLS) OVER up AS t_x0,
+      first_value(CASE WHEN temperature IS NOT NULL THEN row_idx END IGNORE NULLS) OVER down AS t_i1,
+      first_value(temperature IGNORE NULLS) OVER down AS t_x1,
+      last_value(CASE WHEN heart_rate IS NOT NULL THEN row_idx END IGNORE NULLS) OVER up AS h_i0,
+      last_value(heart_rate IGNORE NULLS) OVER up AS h_x0,
+      first_value(CASE WHEN heart_rate IS NOT NULL THEN row_idx END IGNORE NULLS) OVER down AS h_i1,
+      first_value(heart_rate IGNORE NULLS) OVER down AS h_x1,
+      last_value(CASE WHEN spo2 IS NOT NULL THEN row_idx END IGNORE NULLS) OVER up AS s_i0,
+      last_value(spo2 IGNORE NULLS) OVER up AS s_x0,
+      first_value(CASE WHEN spo2 IS NOT NULL THEN row_idx END IGNORE NULLS) OVER down AS s_i1,
+      first_value(spo2 IGNORE NULLS) OVER down AS s_x1,
+      last_value(CASE WHEN respiratory_rate IS NOT NULL THEN row_idx END IGNORE NULLS) OVER up AS r_i0,
+      last_value(respiratory_rate IGNORE NULLS) OVER up AS r_x0,
+      first_value(CASE WHEN respiratory_rate IS NOT NULL THEN row_idx END IGNORE NULLS) OVER down AS r_i1,
+      first_value(respiratory_rate IGNORE NULLS) OVER down AS r_x1
+    FROM typed
+    WINDOW up AS (PARTITION BY patient_id ORDER BY row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           down AS (PARTITION BY patient_id ORDER BY row_idx ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+), interpolated AS (
+    SELECT patient_id, row_idx, ts,
+      CASE WHEN temperature IS NOT NULL THEN temperature WHEN t_i0 IS NULL THEN t_x1 WHEN t_i1 IS NULL THEN t_x0
+           ELSE t_x0 + (t_x1 - t_x0) * (row_idx - t_i0) / (t_i1 - t_i0) END AS temperature,
+      CASE WHEN heart_rate IS NOT NULL THEN heart_rate WHEN h_i0 IS NULL THEN h_x1 WHEN h_i1 IS NULL THEN h_x0
+           ELSE h_x0 + (h_x1 - h_x0) * (row_idx - h_i0) / (h_i1 - h_i0) END AS heart_rate,
+      CASE WHEN spo2 IS NOT NULL THEN spo2 WHEN s_i0 IS NULL THEN s_x1 WHEN s_i1 IS NULL THEN s_x0
+           ELSE s_x0 + (s_x1 - s_x0) * (row_idx - s_i0) / (s_i1 - s_i0) END AS spo2,
+      CASE WHEN respiratory_rate IS NOT NULL THEN respiratory_rate WHEN r_i0 IS NULL THEN r_x1 WHEN r_i1 IS NULL THEN r_x0
+           ELSE r_x0 + (r_x1 - r_x0) * (row_idx - r_i0) / (r_i1 - r_i0) END AS respiratory_rate
+    FROM bounds
+), sorted_values AS (
+    SELECT list_sort(list(temperature)) AS t, list_sort(list(heart_rate)) AS h,
+           list_sort(list(spo2)) AS s, list_sort(list(respiratory_rate)) AS r
+    FROM interpolated
+), medians AS (
+    SELECT (t[(len(t) + 1) // 2] + t[len(t) // 2 + 1]) / 2 AS m_t, (h[(len(h) + 1) // 2] + h[len(h) // 2 + 1]) / 2 AS m_h,
+           (s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) / 2 AS m_s, (r[(len(r) + 1) // 2] + r[len(r) // 2 + 1]) / 2 AS m_r
+    FROM sorted_values
+), imputed AS (
+    SELECT patient_id, row_idx, ts, coalesce(temperature, m_t) AS temperature, coalesce(heart_rate, m_h) AS heart_rate,
+           coalesce(spo2, m_s) AS spo2, coalesce(respiratory_rate, m_r) AS respiratory_rate
+    FROM interpolated, medians
+), windowed AS (
+    SELECT *,
+      CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE temperature - lag(temperature) OVER w END AS temperature_delta,
+      CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE heart_rate - lag(heart_rate) OVER w END AS heart_rate_delta,
+      CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE spo2 - lag(spo2) OVER w END AS spo2_delta,
+      CASE WHEN row_number() OVER w = 1 THEN 0.0 ELSE respiratory_rate - lag(respiratory_rate) OVER w END AS respiratory_rate_delta,
+      avg(temperature) OVER w12 AS temperature_mean_12, avg(heart_rate) OVER w12 AS heart_rate_mean_12,
+      avg(spo2) OVER w12 AS spo2_mean_12, avg(respiratory_rate) OVER w12 AS respiratory_rate_mean_12,
+      min(temperature) OVER w12 AS temperature_min_12, min(heart_rate) OVER w12 AS heart_rate_min_12,
+      min(spo2) OVER w12 AS spo2_min_12, min(respiratory_rate) OVER w12 AS respiratory_rate_min_12,
+      max(temperature) OVER w12 AS temperature_max_12, max(heart_rate) OVER w12 AS heart_rate_max_12,
+      max(spo2) OVER w12 AS spo2_max_12, max(respiratory_rate) OVER w12 AS respiratory_rate_max_12
+    FROM imputed
+    WINDOW w AS (PARTITION BY patient_id ORDER BY ts, row_idx),
+           w12 AS (PARTITION BY patient_id ORDER BY ts, row_idx ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+), signalled AS (
+    SELECT *,
+      CAST(coalesce(CAST(temperature >= 38.3 OR temperature <= 35.5 AS INTEGER), 0)
+         + coalesce(CAST(heart_rate >= 120 OR heart_rate <= 45 AS INTEGER), 0)
+         + coalesce(CAST(spo2 < 92 AS INTEGER), 0)
+         + coalesce(CAST(respiratory_rate >= 26 OR respiratory_rate <= 8 AS INTEGER), 0) AS INTEGER) AS signals,
+      coalesce(abs(heart_rate_delta) > 35, false) OR coalesce(abs(spo2_delta) > 8, false)
+         OR coalesce(abs(respiratory_rate_delta) > 10, false) AS trend
+    FROM windowed
+), labelled AS (
+    SELECT *, CASE WHEN signals >= 2 OR (signals = 1 AND trend) THEN 'critical_vitals' ELSE 'normal_vitals' END AS label
+    FROM signalled
+)
+"""
+
+# Patients ranked by critical readings, then critical share, then id.
+CRITICAL_PATIENTS_SQL = LABELLED_READINGS_SQL_CTE + """
+SELECT patient_id, readings, critical, share,
+       CAST(row_number() OVER (ORDER BY critical DESC, share DESC, patient_id) AS INTEGER) AS rank
+FROM (SELECT patient_id, count(*) AS readings, count(*) FILTER (WHERE label = 'critical_vitals') AS critical,
+             count(*) FILTER (WHERE label = 'critical_vitals') / count(*) AS share
+      FROM labelled GROUP BY patient_id)
+"""
+
+# Every scanned, timed, cleaned, windowed and labelled reading.
+LABEL_READINGS_SQL = LABELLED_READINGS_SQL_CTE + """
+SELECT patient_id, row_idx, ts, temperature, heart_rate, spo2, respiratory_rate,
+       temperature_delta, heart_rate_delta, spo2_delta, respiratory_rate_delta,
+       temperature_mean_12, heart_rate_mean_12, spo2_mean_12, respiratory_rate_mean_12,
+       temperature_min_12, heart_rate_min_12, spo2_min_12, respiratory_rate_min_12,
+       temperature_max_12, heart_rate_max_12, spo2_max_12, respiratory_rate_max_12, signals, trend, label
+FROM labelled
+"""
+
+# Label counts of the training rows before balancing: labelled rows plus max(1, floor(0.2 N)) fault rows.
+CLASS_DISTRIBUTION_SQL = LABELLED_READINGS_SQL_CTE + """
+SELECT l.label, l.label_id,
+       CAST(CASE WHEN l.label = 'device_error' THEN greatest(1, floor((SELECT count(*) FROM labelled) * 2 / 10))
+                 ELSE (SELECT count(*) FROM labelled x WHERE x.label = l.label) END AS BIGINT) AS rows
+FROM (VALUES ('normal_vitals', 0), ('critical_vitals', 1), ('device_error', 2)) l(label, label_id)
+"""
