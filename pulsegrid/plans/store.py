@@ -130,3 +130,109 @@ def prepare_ledger_entries(spark: SparkSession, data_dir: str, wallet: str = ZER
         "time", "device_id", F.col("_entry_label").alias("final_label"), "patient_id", "data_hash", "storage_id",
         "doctor_wallet", "timestamp", "trust_score_bps", "encryption_algorithm", "encrypted_size",
     )
+
+
+# ---- reference SQL (DuckDB, over views named after the tables) -------------------------
+
+# Wide records: each field from its latest write (ties: the larger value).
+RECORDS_SQL_CTE = """
+WITH records AS (
+    SELECT time, device_id, final_label,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'temperature') AS temperature,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'heart_rate') AS heart_rate,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'spo2') AS spo2,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'respiratory_rate') AS respiratory_rate,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'anomaly_score') AS anomaly_score,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'alpha') AS alpha,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'xgb_normal_vitals') AS xgb_normal_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'xgb_critical_vitals') AS xgb_critical_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'xgb_device_error') AS xgb_device_error,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'lstm_normal_vitals') AS lstm_normal_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'lstm_critical_vitals') AS lstm_critical_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'lstm_device_error') AS lstm_device_error,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'fusion_normal_vitals') AS fusion_normal_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'fusion_critical_vitals') AS fusion_critical_vitals,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'fusion_device_error') AS fusion_device_error,
+      arg_max(value_string, (coalesce(write_seq, -9223372036854775807), value_string)) FILTER (WHERE field = 'encrypted_vitals') AS encrypted_vitals,
+      max(write_seq) AS write_seq
+    FROM vital_points WHERE measurement = 'medical_vitals'
+    GROUP BY time, device_id, final_label
+), trusted AS (
+    SELECT *, coalesce(greatest(fusion_normal_vitals, fusion_critical_vitals, fusion_device_error), 0.0) AS trust_score
+    FROM records
+), newest AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY time DESC, device_id ASC NULLS FIRST, final_label ASC NULLS FIRST) AS INTEGER) AS rank
+    FROM trusted
+)
+"""
+
+# One row per record with one column per field.
+PIVOT_FIELDS_SQL = RECORDS_SQL_CTE + """
+SELECT time, device_id, final_label, temperature, heart_rate, spo2, respiratory_rate, anomaly_score, alpha,
+       xgb_normal_vitals, xgb_critical_vitals, xgb_device_error, lstm_normal_vitals, lstm_critical_vitals,
+       lstm_device_error, fusion_normal_vitals, fusion_critical_vitals, fusion_device_error, encrypted_vitals
+FROM records
+"""
+
+# The record holding the largest write sequence.
+LATEST_RECORD_SQL = RECORDS_SQL_CTE + """
+, top AS (
+    SELECT arg_max((time, device_id, final_label),
+                   (write_seq, time, device_id, final_label IS NOT NULL, coalesce(final_label, ''))) AS k,
+           max(write_seq) AS ws
+    FROM vital_points WHERE measurement = 'medical_vitals' AND write_seq IS NOT NULL
+)
+SELECT t.time, t.device_id, t.final_label, top.ws AS write_seq, t.temperature, t.heart_rate, t.spo2,
+       t.respiratory_rate, t.trust_score
+FROM trusted t, top
+WHERE t.time = top.k[1] AND t.device_id = top.k[2] AND t.final_label IS NOT DISTINCT FROM top.k[3]
+"""
+
+# Each device's record holding its largest write sequence.
+LATEST_RECORD_PER_DEVICE_SQL = RECORDS_SQL_CTE + """
+, top AS (
+    SELECT device_id, arg_max((time, final_label), (write_seq, time, final_label IS NOT NULL, coalesce(final_label, ''))) AS k,
+           max(write_seq) AS ws
+    FROM vital_points WHERE measurement = 'medical_vitals' AND write_seq IS NOT NULL GROUP BY device_id
+)
+SELECT top.device_id, t.time, t.final_label, top.ws AS write_seq, t.temperature, t.heart_rate, t.spo2,
+       t.respiratory_rate, t.trust_score
+FROM trusted t JOIN top ON t.device_id = top.device_id AND t.time = top.k[1]
+     AND t.final_label IS NOT DISTINCT FROM top.k[2]
+"""
+
+# The 100 newest records overall.
+RECENT_RECORDS_SQL = RECORDS_SQL_CTE + """
+SELECT rank, time, device_id, final_label, temperature, heart_rate, spo2, respiratory_rate FROM newest WHERE rank <= 100
+"""
+
+# The 100 newest records of each (device, label) series.
+RECENT_RECORDS_PER_SERIES_SQL = RECORDS_SQL_CTE + """
+SELECT device_id, final_label, rank, time, temperature, heart_rate, spo2, respiratory_rate
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY device_id, final_label ORDER BY time DESC) AS INTEGER) AS rank
+      FROM records)
+WHERE rank <= 100
+"""
+
+# The 30 newest records, oldest first, nulls shown as 0.
+VITALS_TIMELINE_SQL = RECORDS_SQL_CTE + """
+SELECT CAST(31 - rank - (30 - least(30, (SELECT count(*) FROM records))) AS INTEGER) AS position, time, final_label,
+       coalesce(temperature, 0.0) AS temperature, coalesce(heart_rate, 0.0) AS heart_rate,
+       coalesce(spo2, 0.0) AS spo2, coalesce(respiratory_rate, 0.0) AS respiratory_rate
+FROM newest WHERE rank <= 30
+"""
+
+# The records listing: 100 newest with all fields and the trust score.
+LIST_STORED_RECORDS_SQL = RECORDS_SQL_CTE + """
+SELECT rank, time, device_id, final_label, temperature, heart_rate, spo2, respiratory_rate, anomaly_score, alpha,
+       xgb_normal_vitals, xgb_critical_vitals, xgb_device_error, lstm_normal_vitals, lstm_critical_vitals,
+       lstm_device_error, fusion_normal_vitals, fusion_critical_vitals, fusion_device_error, encrypted_vitals, trust_score
+FROM newest WHERE rank <= 100
+"""
+
+# Storage address of every stored envelope.
+CONTENT_ADDRESS_SQL = RECORDS_SQL_CTE + """
+SELECT time, device_id, final_label, '0x' || sha256(encrypted_vitals) AS data_hash,
+       'influxdb://vitals/medical_vitals/0x' || sha256(encrypted_vitals) AS storage_id
+FROM records WHERE encrypted_vitals IS NOT NULL
+"""
