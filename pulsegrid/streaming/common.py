@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from pulsegrid.session import ship_package
 from pulsegrid.sources.ledger import _exists
 
 
 def table_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over the Parquet files of a folder matching ``file_glob``."""
+    ship_package(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
