@@ -144,3 +144,21 @@ def device_features(rows) -> dict:
             feats["sequence"] = []
         out[pid] = feats
     return out
+
+
+def merged_histories(rows, limit: int = 120) -> dict[int, list[list[float]]]:
+    """Per accepted payload: the last ``limit`` readings of its device before it, then its own."""
+    series: dict[str, list] = {}
+    out = {}
+    for pid, received, body in sorted(rows, key=lambda r: (r[1], r[0])):
+        reason, current, items = split_payload(body)
+        if reason is not None:
+            continue
+        cur = reading(current, received)
+        s = series.setdefault(cur["device_id"], [])
+        for it in items:
+            s.append([reading(it, received)[v] for v in VITALS])
+        before = s[-limit:]
+        s.append([cur[v] for v in VITALS])
+        out[pid] = before + [s[-1]]
+    return out

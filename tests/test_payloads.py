@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -116,3 +119,33 @@ def test_history_example(spark, tmp_path):
     assert [(r.device_id, r.heart_rate) for r in items] == [("d", 70.0)]
     feats = serving.device_features(spark, str(tmp_path)).collect()
     assert feats[0].heart_rate_delta == 5.0 and feats[0].device_id == "d"
+
+
+def test_merge_history_matches_rules(spark, tiny):
+    want = ref.merged_histories(_payload_rows(spark, tiny))
+    got: dict[int, list] = {}
+    for r in serving.merge_history(spark, tiny).collect():
+        got.setdefault(r.payload_id, []).append((r.position, r.is_current, [r.temperature, r.heart_rate, r.spo2, r.respiratory_rate]))
+    assert set(got) == set(want)
+    for pid, readings in want.items():
+        rows = sorted(got[pid])
+        assert [p for p, _, _ in rows] == list(range(len(readings)))
+        assert [c for _, c, _ in rows] == [False] * (len(readings) - 1) + [True]
+        assert [v for _, _, v in rows] == readings
+
+
+def test_timestamps_match_rules(spark, small):
+    rows = _payload_rows(spark, small)
+    got = {r.payload_id: r for r in serving.normalize_timestamps(spark, small).collect()}
+    for pid, received, body in rows:
+        reason, current, _ = ref.split_payload(body)
+        if reason is not None:
+            continue
+        value = ref.chosen(current, ["timestamp", "time", "createdAt"])
+        ts = ref.parse_time(value)
+        r = got[pid]
+        assert r.ts == ts and r.parsed == (ts is not None)
+        if ts is not None:
+            assert r.epoch_seconds == math.floor((ts - datetime(1970, 1, 1)).total_seconds())
+        if isinstance(value, str):
+            assert r.raw == value
