@@ -42,10 +42,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
 
 
-def epoch_millis_to_ts(millis: Column) -> Column:
-    return F.when(F.abs(millis) < F.lit(MAX_EPOCH_SECONDS * 1000), F.timestamp_micros((F.floor(millis * F.lit(1000))).cast("long")))
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of the instant in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.constants import ENVELOPE_FIELD, LABELS, MEASUREMENT, NUMERIC_FIELDS, STORE_FIELDS, VITALS
+from pulsegrid.constants import ENVELOPE_FIELD, LABELS, MEASUREMENT, STORE_FIELDS, VITALS
 from pulsegrid.functions.probabilities import trust_score
 from pulsegrid.functions.timestamps import utc_date
 
@@ -122,7 +122,3 @@ def newest_per_series(records: DataFrame, n: int) -> DataFrame:
     """
     w = Window.partitionBy("device_id", "final_label").orderBy(F.desc("time"))
     return records.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-
-
-def numeric_fields() -> list[str]:
-    return list(NUMERIC_FIELDS)

@@ -108,5 +108,3 @@ def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
                                      "respiratory_rate double, trust_score double")
     return spark.read.parquet(path)
 
-
-DEFAULT_TRIGGER = {"processingTime": "3 seconds"}

@@ -138,3 +138,24 @@ def test_verify_integrity_classes(spark, tmp_path):
         "record_id long, data_hash string, timestamp long, final_label string")
     out = {(r.record_id, r.status) for r in L.verify(recs, entries).collect()}
     assert out == {(0, "ok"), (1, "tampered"), (2, "missing"), (None, "unanchored")}
+
+
+def test_pem_keys_load(spark, keys):
+    jvm = spark.sparkContext._jvm
+    kf = jvm.java.security.KeyFactory.getInstance("RSA")
+    big = jvm.java.math.BigInteger
+    pub = kf.generatePublic(jvm.java.security.spec.RSAPublicKeySpec(big(str(keys.n)), big(str(keys.e))))
+    priv = kf.generatePrivate(jvm.java.security.spec.RSAPrivateCrtKeySpec(
+        big(str(keys.n)), big(str(keys.e)), big(str(keys.d)), big(str(keys.p)), big(str(keys.q)),
+        big(str(keys.d % (keys.p - 1))), big(str(keys.d % (keys.q - 1))), big(str(pow(keys.q, -1, keys.p)))))
+
+    def pem(kind, der):
+        body = base64.b64encode(bytes(der)).decode()
+        lines = [body[i:i + 64] for i in range(0, len(body), 64)]
+        return "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+
+    cls = jvm.java.lang.Class.forName
+    pub_der = kf.getKeySpec(pub, cls("java.security.spec.X509EncodedKeySpec")).getEncoded()
+    priv_der = kf.getKeySpec(priv, cls("java.security.spec.PKCS8EncodedKeySpec")).getEncoded()
+    assert rsa.load_public_pem(spark, pem("PUBLIC KEY", pub_der)) == keys.public()
+    assert rsa.load_private_pem(spark, pem("PRIVATE KEY", priv_der)) == keys

@@ -98,3 +98,17 @@ def test_training_sequences_count(spark, small):
     assert seqs.count() == expected
     row = seqs.first()
     assert len(row.steps) == 12 and all(len(s) == 8 for s in row.steps)
+
+
+def test_training_table_round_trips_through_csv_and_parquet(spark, tiny, tmp_path):
+    from pulsegrid.sources import training_io
+
+    table = training.seeded_shuffle(spark, tiny).cache()
+    training_io.write_training_csv(table, str(tmp_path / "csv"))
+    training_io.write_training_parquet(table, str(tmp_path / "pq"))
+    header = [p for p in (tmp_path / "csv").iterdir() if p.name.endswith(".csv")][0].read_text().splitlines()[0]
+    assert header.split(",") == table.columns
+    for back in (training_io.read_training_csv(spark, str(tmp_path / "csv")),
+                 training_io.read_training_parquet(spark, str(tmp_path / "pq"))):
+        assert back.columns == table.columns
+        assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
