@@ -42,11 +42,21 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
-        timeout_s: float | None = None) -> StreamingQuery:
-    """Start a query with a checkpoint; ``trigger=None`` processes what is available and stops."""
+        timeout_s: float | None = None, wait: bool = True) -> StreamingQuery:
+    """Start a query with a checkpoint; ``trigger=None`` processes what is available and stops.
+
+    With ``wait=False`` the query is only started, so several can drain side by side.
+    """
     w = writer.option("checkpointLocation", checkpoint)
     w = w.trigger(**trigger) if trigger else w.trigger(availableNow=True)
     q = w.start()
-    if not trigger:
+    if not trigger and wait:
         q.awaitTermination(timeout_s)
     return q
+
+
+def drain(*queries: StreamingQuery, trigger: dict | None = None) -> None:
+    """Wait for queries started with ``wait=False`` when they run to the end of their input."""
+    if not trigger:
+        for q in queries:
+            q.awaitTermination()
