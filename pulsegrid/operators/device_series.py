@@ -29,21 +29,19 @@ DEFAULT_CHUNK_ROWS = 250_000
 HISTORY_LIMIT = 120
 
 
-def device_series(currents: DataFrame, items: DataFrame) -> DataFrame:
-    """Union of history items and current readings with a dense per-device index ``g``.
+def device_series(readings: DataFrame) -> DataFrame:
+    """Device series with a dense per-device index ``g``, from typed reading rows.
 
-    ``currents``: payload_id, received_at, device_id, patient_id, ts, vitals.
-    ``items``: payload_id, position, received_at, series_device, vitals.
+    ``readings`` are history items and current readings (``is_current``) with
+    payload_id, received_at, position, series_device (the current reading's
+    device), patient_id, ts and vitals; patient and time are kept for current
+    readings only.
     """
-    cur = currents.select(
-        "payload_id", "received_at", F.col("device_id"), F.lit(True).alias("is_current"),
-        F.lit(-1).alias("position"), *VITALS,
+    series = readings.select(
+        F.col("series_device").alias("device_id"), "received_at", "payload_id", "is_current", "position",
+        F.when(F.col("is_current"), F.col("patient_id")).alias("patient_id"),
+        F.when(F.col("is_current"), F.col("ts")).alias("ts"), *VITALS,
     )
-    hist = items.select(
-        "payload_id", "received_at", F.col("series_device").alias("device_id"),
-        F.lit(False).alias("is_current"), "position", *VITALS,
-    )
-    series = cur.unionByName(hist)
     return assign_positions(
         series, ["received_at", "payload_id", "is_current", "position"], name="g", within=["device_id"]
     )
