@@ -236,3 +236,24 @@ SELECT time, device_id, final_label, '0x' || sha256(encrypted_vitals) AS data_ha
        'influxdb://vitals/medical_vitals/0x' || sha256(encrypted_vitals) AS storage_id
 FROM records WHERE encrypted_vitals IS NOT NULL
 """
+
+# Canonical vitals JSON (sorted keys, doubles, null as null) of each record and its SHA-256.
+FINGERPRINT_RECORDS_SQL = """
+WITH rec AS (
+    SELECT time, device_id, final_label,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'temperature') AS t,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'heart_rate') AS h,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'spo2') AS s,
+      arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'respiratory_rate') AS r
+    FROM vital_points
+    WHERE measurement = 'medical_vitals' AND field IN ('temperature', 'heart_rate', 'spo2', 'respiratory_rate')
+    GROUP BY time, device_id, final_label
+), canon AS (
+    SELECT time, device_id, final_label,
+           '{"heart_rate":' || coalesce(CAST(h AS VARCHAR), 'null') || ',"respiratory_rate":' || coalesce(CAST(r AS VARCHAR), 'null')
+           || ',"spo2":' || coalesce(CAST(s AS VARCHAR), 'null') || ',"temperature":' || coalesce(CAST(t AS VARCHAR), 'null')
+           || '}' AS canonical_json
+    FROM rec
+)
+SELECT time, device_id, final_label, canonical_json, '0x' || sha256(canonical_json) AS fingerprint FROM canon
+"""
