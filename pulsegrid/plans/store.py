@@ -257,3 +257,12 @@ WITH rec AS (
 )
 SELECT time, device_id, final_label, canonical_json, '0x' || sha256(canonical_json) AS fingerprint FROM canon
 """
+
+# Wide records with the last write sequence and the UTC date of their time.
+WRITE_SCORED_RECORDS_SQL = RECORDS_SQL_CTE + """
+SELECT time, device_id, final_label, temperature, heart_rate, spo2, respiratory_rate, anomaly_score, alpha,
+       xgb_normal_vitals, xgb_critical_vitals, xgb_device_error, lstm_normal_vitals, lstm_critical_vitals,
+       lstm_device_error, fusion_normal_vitals, fusion_critical_vitals, fusion_device_error, encrypted_vitals,
+       write_seq, CAST(time AS DATE) AS date
+FROM records
+"""

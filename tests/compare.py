@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
@@ -22,6 +23,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if out[c].dtype == object and out[c].map(lambda v: isinstance(v, datetime.date)).any():
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:
