@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsegrid.session import ship_package
-from pulsegrid.sources.ledger import _exists
+from pulsegrid.sources.ledger import path_exists
 
 
 def table_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet",
@@ -36,7 +36,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All committed batches of a sink (empty when nothing was written yet)."""
-    if not _exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(f"{schema}, batch string").parquet(root).drop("batch")
 

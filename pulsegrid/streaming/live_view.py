@@ -20,7 +20,7 @@ from pulsegrid.constants import LABELS, MEASUREMENT, VITALS
 from pulsegrid.functions.probabilities import trust_score
 from pulsegrid.functions.timestamps import utc_date
 from pulsegrid.operators.store import RECORD_KEY, pivot_fields
-from pulsegrid.sources.ledger import _exists
+from pulsegrid.sources.ledger import path_exists
 from pulsegrid.streaming.common import run, table_stream
 
 POINTS_SCHEMA = (
@@ -32,7 +32,7 @@ SNAPSHOT_COLUMNS = ["view", "position", "time", "device_id", "final_label", *VIT
 
 
 def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], STATE_SCHEMA)
     return spark.read.schema(STATE_SCHEMA).parquet(path)
 
@@ -102,7 +102,7 @@ def live_view_job(spark: SparkSession, source_dir: str, out_root: str, file_glob
 
 def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/snapshot"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "view string, position int, time timestamp, device_id string, "
                                      "final_label string, temperature double, heart_rate double, spo2 double, "
                                      "respiratory_rate double, trust_score double")
