@@ -12,8 +12,8 @@ threshold. The join keeps every such link's effect on the components exactly:
 3. All pairs that share a prefix shingle or a group, have compatible sizes and
    are not joined yet are then expanded to members and compared exactly.
 
-Texts are only read and hashed; what is shuffled are prefixes, and the full
-sets of those texts that share a prefix shingle with another.
+Texts are only read and hashed; what is shuffled are prefixes, and the full sets of
+those texts that are compared.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from pulsegrid.llm.text_hashes import shingle_sets
 from pulsegrid.session import checkpointed, table
 
 COUNT_BITS = 18
+#: Beyond this many texts to read again, they are found by a shuffled join instead of a broadcast one.
+BROADCAST_ROWS = 500_000
 _BATCH = 256
 
 
@@ -96,14 +98,22 @@ def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _similar(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets reach the similarity."""
+def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets reach the similarity. Reads the texts of these sets again."""
+    pairs = checkpointed(pairs)
+    used = checkpointed(members.join(
+        pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key").select("doc_id", "set_key"))
+    if used.count() <= BROADCAST_ROWS:
+        used = F.broadcast(used)
+    full = texts.join(used, "doc_id").select("set_key", "text").mapInArrow(
+        _full_sets(words), "set_key binary, shingles array<long>")
+    full = checkpointed(full).dropDuplicates(["set_key"])
     one = full.select(F.col("set_key").alias("a"), F.col("shingles").alias("set_a"))
     two = full.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     counted = pairs.join(one, "a").join(two, "b").select(
         "a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
-    return counted.where(f"100 * shared >= {percent} * (both - shared)").select("a", "b")
+    return checkpointed(counted.where(f"100 * shared >= {percent} * (both - shared)").select("a", "b"))
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,45 +153,40 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, pe
     """Links (a, b) between set keys that join all that are connected."""
     leads = members.where("prefix_group is not null").groupBy("prefix_group").agg(
         F.min("set_key").alias("lead"), F.max("set_key").alias("last"))
-    postings = sets.where("prefix is not null").select(
-        F.explode("prefix").alias("shingle"), "prefix_group", F.col("n_shingles").alias("n")).distinct()
+    postings = sets.where("prefix is not null").select("prefix_group", "n_shingles", "prefix").dropDuplicates(["prefix_group"]).select(
+        F.posexplode("prefix").alias("place", "shingle"), "prefix_group", F.col("n_shingles").alias("n"))
     pivots = postings.groupBy("shingle").agg(
-        F.min(F.struct("prefix_group", "n")).alias("pivot"), F.max("prefix_group").alias("last"))
-    pivots = pivots.where("pivot.prefix_group != last").select("shingle", "pivot")
-    shared = checkpointed(postings.join(pivots, "shingle"))
+        F.min(F.struct("prefix_group", "n", "place")).alias("pivot"), F.max("prefix_group").alias("last"))
+    shared = checkpointed(postings.join(pivots.where("pivot.prefix_group != last").select("shingle", "pivot"), "shingle"))
 
-    fits = f"100 * least({{0}}, {{1}}) >= {percent} * greatest({{0}}, {{1}})"
-    stars = (shared.where("prefix_group != pivot.prefix_group").where(fits.format("n", "pivot.n"))
+    # from its first common shingle on, each set must still hold as many as the two have to share
+    fits = f"{100 + percent} * least({{n}} - {{place}}, {{m}} - {{spot}}) >= {percent} * ({{n}} + {{m}})"
+    stars = (shared.where("prefix_group != pivot.prefix_group").where(fits.format(n="n", place="place", m="pivot.n", spot="pivot.place"))
              .groupBy("prefix_group", "pivot.prefix_group").count().toDF("prefix_group", "pivot", "common")
              .groupBy("prefix_group").agg(F.max_by("pivot", F.struct("common", "pivot")).alias("pivot")))
-    groups = shared.select("prefix_group").unionByName(
-        leads.where("lead != last").select("prefix_group")).distinct()
-    involved = checkpointed(members.join(groups, "prefix_group", "left_semi").join(leads.drop("last"), "prefix_group"))
-    full = checkpointed(texts.join(involved.select("doc_id", "set_key"), "doc_id").select("set_key", "text")
-                        .mapInArrow(_full_sets(words), "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
-
     tops = leads.select(F.col("prefix_group").alias("pivot"), F.col("lead").alias("a"))
-    first = stars.join(tops, "pivot").join(leads, "prefix_group").select("a", F.col("lead").alias("b")).unionByName(
-        involved.where("set_key != lead").select(F.col("lead").alias("a"), F.col("set_key").alias("b")))
-    first = checkpointed(_similar(first, full, percent))
+    several = leads.where("lead != last")
+    within = members.join(several, "prefix_group").where("set_key != lead").select(F.col("lead").alias("a"), F.col("set_key").alias("b"))
+    first = stars.join(tops, "pivot").join(leads, "prefix_group").select("a", F.col("lead").alias("b")).unionByName(within)
+    first = _similar(first, members, texts, words, percent)
 
     # what the first comparisons joined shares a label, so the rest compares only across labels
     up = first.groupBy("b").agg(F.min("a").alias("a"))
-    labelled = involved.join(up.toDF("set_key", "up"), "set_key", "left").join(
-        up.toDF("up", "top"), "up", "left").select(
+    places = shared.select("shingle", "prefix_group", "place").unionByName(
+        several.select(F.col("prefix_group").alias("shingle"), "prefix_group", F.lit(0).alias("place")))
+    labelled = members.join(up.toDF("set_key", "up"), "set_key", "left").join(up.toDF("up", "top"), "up", "left").select(
         "set_key", "n", "prefix_group", F.coalesce("top", "up", "set_key").alias("label"))
-    places = shared.select("shingle", "prefix_group").unionByName(
-        leads.where("lead != last").select(F.col("prefix_group").alias("shingle"), "prefix_group"))
-    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_key", "n").distinct())
-    kinds = lists.groupBy("shingle", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_key", "n", "place"))
+    kinds = lists.groupBy("shingle", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("place"))
     crossing = kinds.alias("x").join(kinds.alias("y"), "shingle").where("x.label < y.label").where(
-        f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low").select(
+        fits.format(n="x.high", place="x.place", m="y.high", spot="y.place") + " or x.low != x.high or y.low != y.high").select(
         "shingle", F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
-    left = lists.select("shingle", F.col("label").alias("label_a"), F.col("set_key").alias("a"), F.col("n").alias("n_a"))
-    right = lists.select("shingle", F.col("label").alias("label_b"), F.col("set_key").alias("b"), F.col("n").alias("n_b"))
+    left = lists.toDF("shingle", "label_a", "a", "n_a", "place_a")
+    right = lists.toDF("shingle", "label_b", "b", "n_b", "place_b")
     rest = crossing.join(left, ["shingle", "label_a"]).join(right, ["shingle", "label_b"]).where(
-        fits.format("n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return first.unionByName(_similar(rest, full, percent))
+        fits.format(n="n_a", place="place_a", m="n_b", spot="place_b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return first.unionByName(_similar(rest, members, texts, words, percent))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
