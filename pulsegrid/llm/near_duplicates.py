@@ -92,24 +92,24 @@ def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for part, sets in _sets(batches, words):
             same = [i for i, (key, s) in enumerate(zip(part.column("set_key").to_pylist(), sets)) if len(s) and key == _set_key(s)]
             yield pa.RecordBatch.from_arrays(
-                [part.column("set_key").take(pa.array(same, pa.int64())),
+                [part.column("set_id").take(pa.array(same, pa.int64())),
                  pa.array([sets[i].view(np.int64) for i in same], pa.list_(pa.int64()))],
-                ["set_key", "shingles"])
+                ["set_id", "shingles"])
     return run
 
 
 def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets reach the similarity. Reads the texts of these sets again."""
+    """The pairs (a, b) of set ids whose sets reach the similarity. Reads the texts of these sets again."""
     pairs = checkpointed(pairs)
     used = checkpointed(members.join(
-        pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "set_key").select("doc_id", "set_key"))
+        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("doc_id", "set_key", "set_id"))
     if used.count() <= BROADCAST_ROWS:
         used = F.broadcast(used)
-    full = texts.join(used, "doc_id").select("set_key", "text").mapInArrow(
-        _full_sets(words), "set_key binary, shingles array<long>")
-    full = checkpointed(full).dropDuplicates(["set_key"])
-    one = full.select(F.col("set_key").alias("a"), F.col("shingles").alias("set_a"))
-    two = full.select(F.col("set_key").alias("b"), F.col("shingles").alias("set_b"))
+    full = texts.join(used, "doc_id").select("set_key", "set_id", "text").mapInArrow(
+        _full_sets(words), "set_id long, shingles array<long>")
+    full = checkpointed(full).dropDuplicates(["set_id"])
+    one = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
+    two = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     counted = pairs.join(one, "a").join(two, "b").select(
         "a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("both"))
@@ -139,34 +139,34 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     members = sets.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("prefix_group").alias("prefix_group"))
-    members = checkpointed(members)
+    members = checkpointed(members.withColumn("set_id", F.monotonically_increasing_id()))
     links = _links(texts, sets, members, words, percent)
-    parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_key")
-    firsts = parts.join(members, "set_key").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    joined = members.select("set_key", "doc_id").join(parts.join(firsts, "component"), "set_key", "left").select(
+    parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    firsts = parts.join(members, "set_id").groupBy("component").agg(F.min("doc_id").alias("first_id"))
+    joined = members.select("set_key", "set_id", "doc_id").join(parts.join(firsts, "component"), "set_id", "left").select(
         "set_key", F.coalesce("first_id", "doc_id").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between set keys that join all that are connected."""
+    """Links (a, b) between set ids that join all that are connected."""
     leads = members.where("prefix_group is not null").groupBy("prefix_group").agg(
-        F.min("set_key").alias("lead"), F.max("set_key").alias("last"))
+        F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
     postings = sets.where("prefix is not null").select("prefix_group", "n_shingles", "prefix").dropDuplicates(["prefix_group"]).select(
         F.posexplode("prefix").alias("place", "shingle"), "prefix_group", F.col("n_shingles").alias("n"))
-    pivots = postings.groupBy("shingle").agg(
-        F.min(F.struct("prefix_group", "n", "place")).alias("pivot"), F.max("prefix_group").alias("last"))
-    shared = checkpointed(postings.join(pivots.where("pivot.prefix_group != last").select("shingle", "pivot"), "shingle"))
+    spread = postings.groupBy("shingle").agg(F.min("prefix_group").alias("first"), F.max("prefix_group").alias("last"))
+    shared = checkpointed(postings.join(spread.where("first != last"), "shingle", "left_semi"))
+    pivots = shared.groupBy("shingle").agg(F.min(F.struct("prefix_group", "n", "place")).alias("pivot"))
 
     # from its first common shingle on, each set must still hold as many as the two have to share
     fits = f"{100 + percent} * least({{n}} - {{place}}, {{m}} - {{spot}}) >= {percent} * ({{n}} + {{m}})"
-    stars = (shared.where("prefix_group != pivot.prefix_group").where(fits.format(n="n", place="place", m="pivot.n", spot="pivot.place"))
+    stars = (shared.join(pivots, "shingle").where("prefix_group != pivot.prefix_group").where(fits.format(n="n", place="place", m="pivot.n", spot="pivot.place"))
              .groupBy("prefix_group", "pivot.prefix_group").count().toDF("prefix_group", "pivot", "common")
              .groupBy("prefix_group").agg(F.max_by("pivot", F.struct("common", "pivot")).alias("pivot")))
     tops = leads.select(F.col("prefix_group").alias("pivot"), F.col("lead").alias("a"))
     several = leads.where("lead != last")
-    within = members.join(several, "prefix_group").where("set_key != lead").select(F.col("lead").alias("a"), F.col("set_key").alias("b"))
+    within = members.join(several, "prefix_group").where("set_id != lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
     first = stars.join(tops, "pivot").join(leads, "prefix_group").select("a", F.col("lead").alias("b")).unionByName(within)
     first = _similar(first, members, texts, words, percent)
 
@@ -174,9 +174,9 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, pe
     up = first.groupBy("b").agg(F.min("a").alias("a"))
     places = shared.select("shingle", "prefix_group", "place").unionByName(
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", F.lit(0).alias("place")))
-    labelled = members.join(up.toDF("set_key", "up"), "set_key", "left").join(up.toDF("up", "top"), "up", "left").select(
-        "set_key", "n", "prefix_group", F.coalesce("top", "up", "set_key").alias("label"))
-    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_key", "n", "place"))
+    labelled = members.join(up.toDF("set_id", "up"), "set_id", "left").join(up.toDF("up", "top"), "up", "left").select(
+        "set_id", "n", "prefix_group", F.coalesce("top", "up", "set_id").alias("label"))
+    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_id", "n", "place"))
     kinds = lists.groupBy("shingle", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("place"))
     crossing = kinds.alias("x").join(kinds.alias("y"), "shingle").where("x.label < y.label").where(
         fits.format(n="x.high", place="x.place", m="y.high", spot="y.place") + " or x.low != x.high or y.low != y.high").select(
