@@ -30,6 +30,8 @@ from pulsegrid.llm.text_hashes import shingle_sets
 from pulsegrid.session import checkpointed, table
 
 COUNT_BITS = 18
+#: Shingles are counted in so many parts of their hash range; two sets share at most the smaller count of each part.
+SHAPE_PARTS = 64
 #: Beyond this many texts to read again, they are found by a shuffled join instead of a broadcast one.
 BROADCAST_ROWS = 500_000
 _BATCH = 256
@@ -67,6 +69,7 @@ def _describe(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterato
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
             keys, groups, prefixes = [], [], []
+            shapes = [np.bincount((s & np.uint64(SHAPE_PARTS - 1)).astype(np.int64), minlength=SHAPE_PARTS).astype(np.int32) for s in sets]
             for shingles in sets:
                 size = len(shingles)
                 keys.append(_set_key(shingles) if size else None)
@@ -82,8 +85,9 @@ def _describe(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterato
                 prefixes.append(prefix.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "set_key", "n_shingles", "prefix_group", "prefix"])
+                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(shapes, pa.list_(pa.int32()))],
+                ["doc_id", "set_key", "n_shingles", "prefix_group", "prefix", "shape"])
     return run
 
 
@@ -100,14 +104,18 @@ def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets reach the similarity. Reads the texts of these sets again."""
-    pairs = checkpointed(pairs)
+    one = members.select(F.col("set_id").alias("a"), F.col("shape").alias("shape_a"), F.col("n").alias("n_a"))
+    two = members.select(F.col("set_id").alias("b"), F.col("shape").alias("shape_b"), F.col("n").alias("n_b"))
+    most = F.aggregate(F.zip_with("shape_a", "shape_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    pairs = checkpointed(pairs.join(one, "a").join(two, "b").withColumn("most", most).where(
+        f"{100 + percent} * most >= {percent} * (n_a + n_b)").select("a", "b"))
     used = checkpointed(members.join(
         pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("doc_id", "set_key", "set_id"))
     if used.count() <= BROADCAST_ROWS:
         used = F.broadcast(used)
     full = texts.join(used, "doc_id").select("set_key", "set_id", "text").mapInArrow(
         _full_sets(words), "set_id long, shingles array<long>")
-    full = checkpointed(full).dropDuplicates(["set_id"])
+    full = checkpointed(full)
     one = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
     two = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -135,10 +143,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     counts[buckets["bucket"].to_numpy()] = buckets["texts"].to_numpy()
     sets = checkpointed(texts.mapInArrow(
         _describe(words, percent, counts),
-        "doc_id long, set_key binary, n_shingles long, prefix_group long, prefix array<long>"))
+        "doc_id long, set_key binary, n_shingles long, prefix_group long, prefix array<long>, shape array<int>"))
 
     members = sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("prefix_group").alias("prefix_group"))
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("prefix_group").alias("prefix_group"),
+        F.any_value("shape").alias("shape"))
     members = checkpointed(members.withColumn("set_id", F.monotonically_increasing_id()))
     links = _links(texts, sets, members, words, percent)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
@@ -153,10 +162,13 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, pe
     """Links (a, b) between set ids that join all that are connected."""
     leads = members.where("prefix_group is not null").groupBy("prefix_group").agg(
         F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
-    postings = sets.where("prefix is not null").select("prefix_group", "n_shingles", "prefix").dropDuplicates(["prefix_group"]).select(
+    postings = sets.where("prefix is not null").select(
         F.posexplode("prefix").alias("place", "shingle"), "prefix_group", F.col("n_shingles").alias("n"))
-    spread = postings.groupBy("shingle").agg(F.min("prefix_group").alias("first"), F.max("prefix_group").alias("last"))
-    shared = checkpointed(postings.join(spread.where("first != last"), "shingle", "left_semi"))
+    # half of the bits are enough to leave out nearly all shingles of a single group
+    half = (F.col("shingle").bitwiseAND(0xFFFFFFFF)).alias("half")
+    spread = postings.groupBy(half).agg(F.min("prefix_group").alias("first"), F.max("prefix_group").alias("last"))
+    several_groups = spread.where("first != last").select("half")
+    shared = checkpointed(postings.withColumn("half", half).join(several_groups, "half", "left_semi").drop("half").distinct())
     pivots = shared.groupBy("shingle").agg(F.min(F.struct("prefix_group", "n", "place")).alias("pivot"))
 
     # from its first common shingle on, each set must still hold as many as the two have to share
