@@ -183,11 +183,10 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, pe
     first = _similar(first, members, texts, words, percent)
 
     # what the first comparisons joined shares a label, so the rest compares only across labels
-    up = first.groupBy("b").agg(F.min("a").alias("a"))
     places = shared.select("shingle", "prefix_group", "place").unionByName(
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", F.lit(0).alias("place")))
-    labelled = members.join(up.toDF("set_id", "up"), "set_id", "left").join(up.toDF("up", "top"), "up", "left").select(
-        "set_id", "n", "prefix_group", F.coalesce("top", "up", "set_id").alias("label"))
+    labels = connected_components(first, "a", "b").toDF("set_id", "label")
+    labelled = members.join(labels, "set_id", "left").select("set_id", "n", "prefix_group", F.coalesce("label", "set_id").alias("label"))
     lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_id", "n", "place"))
     kinds = lists.groupBy("shingle", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("place"))
     crossing = kinds.alias("x").join(kinds.alias("y"), "shingle").where("x.label < y.label").where(
