@@ -68,6 +68,6 @@ def fill_with_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFr
     return df.select(*cols)
 
 
-def impute_median(df: DataFrame, cols: Sequence[str] = VITALS, **median_options) -> DataFrame:
+def impute_median(df: DataFrame, cols: Sequence[str] = VITALS) -> DataFrame:
     """Fill each column's remaining nulls with its exact median over the whole table."""
-    return fill_with_medians(df, exact_medians(df, cols, **median_options))
+    return fill_with_medians(df, exact_medians(df, cols))

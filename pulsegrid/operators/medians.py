@@ -1,116 +1,47 @@
 """Exact and approximate column medians that scale.
 
 Spark's exact ``median`` / ``percentile`` keep every distinct value of a column
-in one aggregation buffer. ``exact_medians`` instead narrows a value band
-around the middle ranks: each round asks ``percentile_approx`` for bounds just
-outside the target ranks, confirms them with exact counts, and repeats until
-the band is small enough to collect. A column made mostly of one value ends as
-soon as both middle ranks fall on that value.
+in one aggregation buffer. ``exact_medians`` counts rows per distinct value,
+sorts the counts by range, and finds the middle ranks from running totals; the
+driver gets one total per partition and at most two values per column.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.session import checkpointed
 
-def _band(lo: float | None, hi: float | None, x):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (x >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (x <= F.lit(hi))
-    return cond
 
-
-def exact_medians(
-    df: DataFrame,
-    cols: Sequence[str],
-    collect_limit: int = 50_000,
-    accuracy: int = 10_000,
-    max_rounds: int = 40,
-) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column over its non-null values (None when empty).
 
     With an even count the median is the mean of the two middle values.
     """
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    totals = data.agg(*[F.count(c).alias(c) for c in cols]).first()
-    state = {}
-    for c in cols:
-        n = int(totals[c])
-        state[c] = {
-            "n": n, "lo": None, "hi": None, "below": 0, "band": n,
-            "t1": (n - 1) // 2, "t2": n // 2, "done": n == 0, "value": None,
-        }
-
-    for _ in range(max_rounds):
-        active = [c for c in cols if not state[c]["done"]]
-        if not active:
-            break
-        small = [c for c in active if state[c]["band"] <= collect_limit]
-        if small:
-            # One pass collects every small band, tagged by column.
-            parts = [
-                data.where(F.col(c).isNotNull() & _band(state[c]["lo"], state[c]["hi"], F.col(c)))
-                .select(F.lit(c).alias("k"), F.col(c).alias("x"))
-                for c in small
-            ]
-            band = parts[0]
-            for p in parts[1:]:
-                band = band.unionByName(p)
-            values: dict[str, list[float]] = {c: [] for c in small}
-            for row in band.collect():
-                values[row["k"]].append(row["x"])
-            for c in small:
-                s = state[c]
-                vals = sorted(values[c])
-                a = vals[s["t1"] - s["below"]]
-                b = vals[s["t2"] - s["below"]]
-                s["value"] = a if s["t1"] == s["t2"] else (a + b) / 2.0
-                s["done"] = True
-        big = [c for c in active if not state[c]["done"]]
-        if not big:
-            continue
-        # Propose tighter bounds from approximate quantiles of each band.
-        aggs = []
-        for c in big:
-            s = state[c]
-            m = max(1, s["band"] // 64)
-            denom = max(1, s["band"] - 1)
-            p_lo = max(0.0, (s["t1"] - s["below"] - m) / denom)
-            p_hi = min(1.0, (s["t2"] - s["below"] + m) / denom)
-            x = F.when(_band(s["lo"], s["hi"], F.col(c)), F.col(c))
-            aggs.append(F.percentile_approx(x, F.array(F.lit(p_lo), F.lit(p_hi)), accuracy).alias(c))
-        proposed = data.agg(*aggs).first()
-        # Confirm them with exact counts over the whole column.
-        checks = []
-        for c in big:
-            lo_new, hi_new = proposed[c]
-            checks.append(F.count_if(F.col(c) < F.lit(lo_new)).alias(f"{c}__lt"))
-            checks.append(F.count_if(F.col(c) <= F.lit(hi_new)).alias(f"{c}__le"))
-        counted = data.agg(*checks).first()
-        for c in big:
-            s = state[c]
-            lo_new, hi_new = proposed[c]
-            lt, le = int(counted[f"{c}__lt"]), int(counted[f"{c}__le"])
-            lo_ok = lt <= s["t1"]
-            hi_ok = le > s["t2"]
-            if lo_ok and hi_ok and lo_new == hi_new:
-                s["value"], s["done"] = float(lo_new), True
-                continue
-            old_upper = s["below"] + s["band"]
-            if lo_ok:
-                s["lo"], s["below"] = lo_new, lt
-            if hi_ok:
-                s["hi"] = hi_new
-            upper = le if hi_ok else old_upper
-            s["band"] = upper - s["below"]
-    else:
-        raise RuntimeError("median search did not converge")
-    return {c: state[c]["value"] for c in cols}
+    values = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("x")) for c in cols])
+    counts = df.select(F.explode(values).alias("v")).select("v.name", "v.x").where("x is not null").groupBy("name", "x").agg(
+        F.count("*").alias("n"))
+    counts = checkpointed(counts.repartitionByRange("name", "x").withColumn("part", F.spark_partition_id()))
+    before, totals = {}, defaultdict(int)
+    for row in sorted(counts.groupBy("name", "part").agg(F.sum("n").alias("n")).collect()):
+        before[row["name"], row["part"]] = totals[row["name"]]
+        totals[row["name"]] += row["n"]
+    medians: dict[str, float | None] = dict.fromkeys(cols)
+    if not before:
+        return medians
+    middles = {c: ((n - 1) // 2, n // 2) for c, n in totals.items()}
+    places = df.sparkSession.createDataFrame(
+        [(c, part, start, *middles[c]) for (c, part), start in before.items()], "name string, part int, start long, low long, high long")
+    order = Window.partitionBy("name", "part").orderBy("x")
+    ranked = counts.join(F.broadcast(places), ["name", "part"]).withColumn("stop", F.col("start") + F.sum("n").over(order))
+    holds = "stop - n <= {0} and {0} < stop"
+    found = ranked.where(f"({holds.format('low')}) or ({holds.format('high')})").groupBy("name").agg(
+        ((F.min("x") + F.max("x")) / 2).alias("median"))
+    return medians | {r["name"]: r["median"] for r in found.collect()}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:

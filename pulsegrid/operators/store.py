@@ -28,8 +28,11 @@ def pivot_fields(
     fields: Sequence[str] = STORE_FIELDS,
     with_write_seq: bool = False,
 ) -> DataFrame:
-    """One row per record; each listed field from its latest write (ties: larger value)."""
-    rows = points.where(F.col("measurement") == measurement).where(F.col("field").isin(*fields))
+    """One row per record; each listed field from its latest write (ties: larger value).
+
+    A record without any of the fields has a row of nulls.
+    """
+    rows = points.where(F.col("measurement") == measurement)
     aggs = []
     for f in fields:
         value = F.col("value_string") if f == ENVELOPE_FIELD else F.col("value_double")

@@ -246,7 +246,7 @@ WITH rec AS (
       arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'spo2') AS s,
       arg_max(value_double, (coalesce(write_seq, -9223372036854775807), value_double)) FILTER (WHERE field = 'respiratory_rate') AS r
     FROM vital_points
-    WHERE measurement = 'medical_vitals' AND field IN ('temperature', 'heart_rate', 'spo2', 'respiratory_rate')
+    WHERE measurement = 'medical_vitals'
     GROUP BY time, device_id, final_label
 ), canon AS (
     SELECT time, device_id, final_label,

@@ -234,9 +234,9 @@ def label_trend_sample(spark: SparkSession, data_dir: str, per_label: int = 80)
     from pyspark.sql import Window
 
     w = Window.partitionBy("label").orderBy("shuffle_key")
-    t = training_table(spark, data_dir).withColumn("n", (F.row_number().over(w) - 1).cast("int"))
-    return t.where(F.col("n") < per_label).select(
-        "label", "n", "shuffle_key", "patient_id", "ts", *VITALS
+    t = training_table(spark, data_dir).withColumn("place", F.row_number().over(w))
+    return t.where(F.col("place") <= per_label).select(  # compared as it is, so each task keeps only its first rows
+        "label", (F.col("place") - 1).cast("int").alias("n"), "shuffle_key", "patient_id", "ts", *VITALS
     )
 
 

@@ -33,7 +33,7 @@ def read_patient_files(files: DataFrame, max_files: int | None = None) -> DataFr
         first = psv.select("file_name").orderBy("file_name").limit(int(max_files))
         psv = psv.join(first, "file_name", "left_semi")
 
-    lines = F.split(F.col("body"), "\n")
+    lines = F.split(F.col("body"), "\r?\n")
     parsed = psv.select(
         F.expr(f"substring(file_name, 1, length(file_name) - {len(PSV_SUFFIX)})").alias("patient_id"),
         lines.alias("lines"),

@@ -17,9 +17,17 @@ from pulsegrid.sources.ledger import path_exists
 
 def table_stream(spark: SparkSession, source_dir: str, schema, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files of a folder matching ``file_glob``."""
+    """A stream over the Parquet files of a folder matching ``file_glob``.
+
+    A name without wildcards is one table in the folder, a file or a folder of
+    part files; it must exist.
+    """
     ship_package(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
+    if "*" in file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    else:
+        source_dir = f"{source_dir.rstrip('/')}/{file_glob}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)

@@ -30,7 +30,7 @@ def test_exact_medians_with_ties_and_small_bands(spark):
     pdf = pd.DataFrame({"a": vals, "b": np.where(np.arange(len(vals)) % 4 == 0, np.nan, vals * 3)})
     df = spark.createDataFrame(pdf).select(F.col("a"), F.when(~F.isnan("b"), F.col("b")).alias("b"),
                                            F.lit(None).cast("double").alias("c"))
-    got = medians.exact_medians(df, ["a", "b", "c"], collect_limit=100)
+    got = medians.exact_medians(df, ["a", "b", "c"])
     assert got["a"] == float(np.median(vals))
     assert got["b"] == float(np.median(pdf["b"].dropna()))
     assert got["c"] is None
