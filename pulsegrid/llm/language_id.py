@@ -27,7 +27,7 @@ FILTERS = 12
 SAMPLE_TEXTS = 400
 SAMPLE_WINDOWS = 4
 EPOCHS = 6
-LEAST_SCORE = 0.4
+LEAST_SCORE = 0.3
 
 _LETTER = re.compile(r"[^\W\d_]")
 _ROWS = 32
