@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pulsegrid.constants import (
     CRITICAL, DEFAULT_SEED, FEATURES, HOURLY_START, TRAINING_COLUMNS, VITALS, WINDOW_COLS,
 )
+from pulsegrid.functions.timestamps import utc_date
 from pulsegrid.operators import cleaning, features, labels, medians, sampling, windows
 from pulsegrid.operators.ranking import assign_positions
 from pulsegrid.session import checkpointed, scratch_path, table
@@ -240,6 +241,14 @@ def label_trend_sample(spark: SparkSession, data_dir: str, per_label: int = 80)
     )
 
 
+def patient_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's day (UTC) for clinicians: readings, range and mean of each vital, share of critical readings."""
+    vitals = [f(v).alias(f"{v}_{name}") for v in VITALS for name, f in (("min", F.min), ("mean", F.avg), ("max", F.max))]
+    critical = F.count_if(F.col("label") == "critical_vitals") / F.count("*")
+    return labelled_rows(spark, data_dir).groupBy("patient_id", utc_date(F.col("ts")).alias("day")).agg(
+        F.count("*").alias("readings"), *vitals, critical.alias("critical_share"))
+
+
 def approx_vital_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vital: exact non-null count and a median within 0.001*n ranks, in one pass."""
     return medians.approx_medians(interpolated_rows(spark, data_dir), VITALS, accuracy=10_000)

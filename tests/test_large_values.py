@@ -9,6 +9,7 @@ from pulsegrid.functions.timestamps import epoch_seconds
 from pulsegrid.operators.medians import exact_medians
 from pulsegrid.operators.store import RECORD_KEY, pivot_fields
 from pulsegrid.plans.ledger import backfill_ledger
+from pulsegrid.plans.training import critical_patients, patient_daily_summary
 from pulsegrid.session import table
 from pulsegrid.streaming.common import read_batches, run, table_stream, write_batch
 
@@ -36,3 +37,11 @@ def test_backfill_anchors_one_record_of_every_free_second(spark, odd):
     taken = table(spark, odd, "ledger_entries").select(F.col("timestamp").alias("second"))
     free = found.select("second").distinct().join(taken, "second", "left_anti").count()
     assert found.where("outcome = 'stored'").count() == free
+
+
+def test_daily_summaries_add_up_to_the_patients(spark, tiny):
+    days = patient_daily_summary(spark, tiny).cache()
+    assert days.where("temperature_min > temperature_mean + 1e-9 or temperature_mean > temperature_max + 1e-9").count() == 0
+    rows = days.groupBy("patient_id").agg(F.sum("readings").alias("n"), F.round(F.sum(F.col("readings") * F.col("critical_share"))).alias("c"))
+    want = {r.patient_id: (r.readings, r.critical) for r in critical_patients(spark, tiny).collect()}
+    assert {r.patient_id: (r.n, r.c) for r in rows.collect() if r.patient_id in want} == want
