@@ -23,6 +23,8 @@ BUDGET = 1.5
 PASSES = 2
 BLOCK_WORDS = 16
 SHARD_WORDS = 1 << 20
+#: Beyond this many sources, documents find theirs by a shuffled join instead of a broadcast one.
+BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -97,8 +99,12 @@ def _mixed(docs: DataFrame, weights: Sequence[float], budget: float, passes: int
     # a seat for every quotient of at least one block: the highest quotients of a house of that size
     sources = checkpointed(sources.withColumn("source_blocks", F.floor(F.col("target") / block_words + 0.5)).withColumn(
         "shards", F.ceil(F.col("source_size") / shard_words)))
+    shares = sources.drop("source")
+    if shares.count() <= BROADCAST_SOURCES:
+        shares = F.broadcast(shares)
+    # dealt by shard, as a join by source alone would leave all of a large source in one task
     placed = sized.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).drop("source").join(
-        sources.drop("source"), "source_key").withColumn("shard", F.pmod("draw", F.greatest("shards", F.lit(1))))
+        shares, "source_key").withColumn("shard", F.pmod("draw", F.greatest("shards", F.lit(1)))).repartition("source_key", "shard")
     quotas = placed.groupBy("source_key", "source_blocks", "shard").agg(F.sum("size").alias("shard_size")).groupBy(
         "source_key").applyInPandas(_shard_quotas, "source_key string, shard long, blocks long")
     shard = Window.partitionBy("source_key", "shard")
