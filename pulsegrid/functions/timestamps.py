@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(:\d{2})?)(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-# Largest epoch second we accept from a number (year 5138); beyond it is junk.
-MAX_EPOCH_SECONDS = 10**11
 
 
 def parse_iso_text(text: Column) -> Column:
@@ -32,9 +30,12 @@ def parse_iso_text(text: Column) -> Column:
 
 
 def epoch_number_to_ts(seconds: Column) -> Column:
-    """Instant from epoch seconds given as a decimal number, fractions kept (microseconds)."""
-    micros = F.floor(seconds.cast("decimal(24,6)") * F.lit(1_000_000))
-    return F.when(F.abs(seconds) < F.lit(MAX_EPOCH_SECONDS), F.timestamp_micros(micros.cast("long")))
+    """Instant from epoch seconds given as a decimal number, fractions kept (microseconds).
+
+    Null only where a timestamp cannot hold the instant.
+    """
+    micros = F.floor(seconds.try_cast("decimal(24,6)") * F.lit(1_000_000))
+    return F.timestamp_micros(micros.try_cast("long"))
 
 
 def epoch_seconds(ts: Column) -> Column:

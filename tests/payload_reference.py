@@ -17,7 +17,7 @@ ALIASES = {
     "respiratory_rate": ["respiratory_rate", "resp_rate", "RespRate", "rr"],
 }
 VITALS = list(ALIASES)
-NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*|\s*[+-]?(?i:nan|inf|infinity)\s*")
+NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*")
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2})?(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -47,8 +47,6 @@ def parse_time(v):
     if v is None:
         return None
     if _is_num(v):
-        if abs(v) >= 1e11:
-            return None
         micros = math.floor(Decimal(repr(v)) * 1_000_000)
         return (EPOCH + timedelta(microseconds=micros)).replace(tzinfo=None)
     if isinstance(v, str):
