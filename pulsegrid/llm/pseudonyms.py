@@ -24,8 +24,15 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)"
 DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\d-])|(?<![\w+])\+\d{8,15}(?!\d)"
+#: Four groups of four digits, the usual writing of a card number.
+FOURS = r"\d{4}(?:[ -]\d{4}){3}(?!\d)"
+#: A card number in a usual grouping; other numbers may stand beside it.
+GROUPED = rf"(?<!\d|[^\d]-)(?:\d{{13,19}}(?!\d)|{FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}(?!\d)|\d{{6}}[ -]\d{{13}}(?!\d))"
+_ON = rf"(?!{GROUPED})"  # no value runs on into a card number
+PHONE = rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-]){_ON}\d{{3,4}}[ .-]?{_ON}\d{{3,4}}(?![\d-])|(?<![\w+])\+\d{{8,15}}(?!\d)"
+#: Up to three digits after four groups of four: the end of a longer card number, or a code or month beside it.
+_TAIL = rf"[ -](?!{EMAIL}|{ADDRESS}|{DATE}|{SOCIAL}|{PHONE})\d{{1,3}}(?!\d)"
+CARD = rf"(?<!\d|[^\d]-){FOURS}{_TAIL}|{GROUPED}|(?<![\d-])\d(?:\d|[ -]{_ON}\d){{12,18}}(?![\d-])"
 VALUE = "|".join((EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE))
 
 
@@ -83,7 +90,16 @@ def _dress(value: Column, digits: Column) -> Column:
     return _bound(digits, filled)
 
 
-def _card(value: Column, digits: Column, key: str) -> Column:
+def _card(value: Column, key: str) -> Column:
+    """Another card number; of four groups of four and a tail, the groups alone if they are valid. Null if none is."""
+    fours = F.regexp_extract(value, f"^{FOURS}", 0)
+    plain = lambda number: F.regexp_replace(number, "[^0-9]", "")
+    valid = lambda number: _check_sum(plain(number)) % 10 == 0
+    number = F.when((fours != "") & valid(fours), fours).when(valid(value), value)
+    return _bound(number, lambda n: F.concat(_card_number(n, plain(n), key), F.substring(value, F.length(n) + 1, F.length(value))))
+
+
+def _card_number(value: Column, digits: Column, key: str) -> Column:
     body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     return _dress(value, _bound(body, lambda b: F.concat(b, ((10 - _check_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string"))))
 
@@ -124,13 +140,13 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     size = F.length(digits)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    card = (size >= 13) & (size <= 19) & whole(CARD) & (_check_sum(digits) % 10 == 0)
+    card = (size >= 13) & (size <= 19) & whole(CARD)
     phone = (size <= 18) & (size >= 7) & (whole(PHONE) | whole(SOCIAL))
     return F.coalesce(
         F.when(F.contains(value, F.lit("@")), _email(value, key))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, digits, key))
-        .when(card, _card(value, digits, key))
+        .when(card, _card(value, key))
         .when(phone, _dress(value, permuted_digits(digits, key, "number"))), value)
 
 

@@ -190,3 +190,22 @@ def test_quality_shrinks_small_sites_and_reads_words(spark):
     found = {r.doc_id: r for r in score_quality(docs, labels).collect()}
     assert all((found[i].quality > 0.5) == bool(i % 2) for i in range(200, 300))
     assert len(found) == 302 and 0.3 < found[900].quality < 0.7 and found[901].quality == pytest.approx(found[901].quality_site)
+
+
+@pytest.mark.parametrize(("before", "after"), [
+    ("", " 123"), ("", " 12/27"), ("", "-123"), ("", " 97.51.17.173"), ("", " 555 123 4567"), ("7 ", ""), ("123 ", " 123 12/27")])
+def test_cards_are_replaced_beside_other_numbers(spark, before, after):
+    # invented card numbers
+    cards = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"]
+    texts = [text for card in cards for text in (f"card {card}.", f"card {before}{card}{after}.")]
+    found = [r.text for r in pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    for card, alone, beside in zip(cards, found[::2], found[1::2]):
+        assert card not in alone and alone[5:-1] in beside
+        assert "97.51.17.173" not in beside and "123 4567" not in beside
+
+
+def test_cards_of_nineteen_digits_are_replaced_whole(spark):
+    # an invented card number
+    texts = ["6200 0000 0000 0001 008", "6200 0000 0000 0001 008 12/27"]
+    found = [r.text for r in pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert found[0] != texts[0] and found[1] == found[0] + " 12/27"
