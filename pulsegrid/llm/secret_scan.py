@@ -1,8 +1,8 @@
 """Secret scanning through nested encodings.
 
 A text is a layer on a worklist. Each layer is scanned for secrets, then unwrapped:
-percent escapes, backslash escapes and base64 runs (of text, or of zlib or gzip data)
-each give a new layer, until no layer is new. Every character of a layer knows the
+percent escapes, backslash escapes and base64 runs (of text, or of zlib or gzip data),
+on one line or wrapped over several, each give a new layer, until no layer is new. Every character of a layer knows the
 range of the original text that it comes from, so all findings are spans of it.
 """
 
@@ -35,6 +35,8 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"\\[ux]([0-9A-Fa-f]+)")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++={0,2})+")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 _CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f\x7f�]")
 #: Unpacked data is scanned in pieces of this many bytes, which overlap.
 PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 1 << 16
@@ -143,30 +145,62 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
         return
 
 
+def _wrapped(text: str, start: int, end: int) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each wrapped base64 run in a part of text: equally long ones, and a shorter one that may end them."""
+    lines: list[tuple[int, int]] = []
+    for line in _LINE.finditer(text, start, end):
+        size, width = line.end() - line.start(), lines[0][1] - lines[0][0] if lines else 0
+        if lines and size <= width:
+            lines.append(line.span())
+        if lines and size != width:
+            if len(lines) > 1:
+                yield lines
+            lines = []
+        if not lines and size >= 16:
+            lines = [line.span()]
+    if len(lines) > 1:
+        yield lines
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
     """A layer for each base64 run that holds text, or compressed text."""
+    read = 0
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
-        run = run[:len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
-        except binascii.Error:
-            continue
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
-            start, end = layer.origin(m.start(), m.end())
-            for piece in _unpacked(data):
-                text = piece.decode("utf-8", "replace")
-                yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
+        yield from _decoded_run(layer, [m.span()])
+        several = _WRAPPED.match(layer.text, m.start()) if m.start() >= read else None
+        if several is None:
             continue
-        if _CONTROL.search(text):
-            continue
-        sizes = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
-        after = np.cumsum(sizes)
-        low, high = layer.origins(m.start(), m.end())
-        yield Layer(text, low[(after - sizes) * 4 // 3], high[np.minimum(-(-after * 4 // 3), len(high)) - 1], layer.depth + 1)
+        read = several.end()
+        for lines in _wrapped(layer.text, *several.span()):
+            found = list(_decoded_run(layer, lines))
+            if not found and len(lines) > 2:  # the last line may be a word that follows the run
+                found = _decoded_run(layer, lines[:-1])
+            yield from found
+
+
+def _decoded_run(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
+    """The layers of one base64 run, which stands in the given places."""
+    run = "".join(layer.text[start:end] for start, end in lines).rstrip("=")
+    run = run[:len(run) - (len(run) % 4 == 1)]
+    try:
+        data = base64.b64decode(run + "=" * (-len(run) % 4), b"-_" if "-" in run or "_" in run else None)
+    except binascii.Error:
+        return
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2]) % 31 == 0:
+        start, end = layer.origin(lines[0][0], lines[-1][1])
+        for piece in _unpacked(data):
+            text = piece.decode("utf-8", "replace")
+            yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return
+    if _CONTROL.search(text):
+        return
+    sizes = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
+    after = np.cumsum(sizes)
+    low, high = (np.concatenate(places) for places in zip(*(layer.origins(start, end) for start, end in lines)))
+    yield Layer(text, low[(after - sizes) * 4 // 3], high[np.minimum(-(-after * 4 // 3), len(high)) - 1], layer.depth + 1)
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, int]]:

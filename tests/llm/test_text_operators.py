@@ -209,3 +209,20 @@ def test_cards_of_nineteen_digits_are_replaced_whole(spark):
     texts = ["6200 0000 0000 0001 008", "6200 0000 0000 0001 008 12/27"]
     found = [r.text for r in pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
     assert found[0] != texts[0] and found[1] == found[0] + " 12/27"
+
+
+@pytest.mark.parametrize("width", [19, 64, 76])
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n  "])
+@pytest.mark.parametrize("pack", [bytes, zlib.compress])
+def test_secrets_are_found_in_wrapped_base64(width, end, pack):
+    rng = random.Random(3)
+    filler = "".join(rng.choices("é zwq,", k=90))
+    run = base64.b64encode(pack(f"{filler} {SECRET} {filler}".encode())).decode()
+    text = "é start\n" + end.join(run[i:i + width] for i in range(0, len(run), width)) + "\nend"
+    secret = SECRET.rstrip('"')
+    first = len(f"{filler} ".encode())
+    low, high = (first * 4 // 3, -(-(first + len(secret)) * 4 // 3)) if pack is bytes else (0, len(run))
+    start, stop = (8 + i + i // width * len(end) for i in (low, high - 1))
+    assert ("assign", start, stop + 1, 1) in find_spans(text)
+    left = redact(text)
+    assert left.startswith("é start\n") and left.endswith("\nend") and text[start:stop + 1] not in left
