@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pulsegrid.llm.page_layouts import labelled_pages
 from pulsegrid.session import table
 
-SKIPPED = frozenset("head script style noscript template svg iframe object canvas audio video select textarea button".split())
+SKIPPED = frozenset("head title script style noscript template svg iframe object canvas audio video select textarea button".split())
+#: Any other start tag ends a head that is still open, as its end tag may be left out.
+IN_HEAD = frozenset("html head base link meta title style script noscript noframes template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "html body article main section div header footer nav aside form fieldset p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd "
@@ -102,8 +104,11 @@ class _Builder(HTMLParser):
         del self.open[max(place, 1):]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if "head" in self.skipped and (tag == "body" or self.skipped[-1] == "head" and tag not in IN_HEAD):
+            self.skipped.clear()
         if self.skipped:
-            if tag == self.skipped[-1]:
+            inner = self.skipped[-1] == "head" and tag not in VOID and tag not in ("html", "head")
+            if inner or tag == self.skipped[-1] != "head":
                 self.skipped.append(tag)
             return
         if tag == "body":
@@ -139,7 +144,9 @@ class _Builder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            if tag == self.skipped[-1]:
+            if tag == "head" and tag in self.skipped:
+                self.skipped.clear()
+            elif tag == self.skipped[-1]:
                 self.skipped.pop()
         elif tag == "a":
             self.links = max(0, self.links - 1)
@@ -151,6 +158,8 @@ class _Builder(HTMLParser):
                 self._end_block()
 
     def handle_data(self, data: str) -> None:
+        if self.skipped == ["head"] and data.strip("\ufeff \t\r\n\f"):
+            self.skipped.clear()
         if not self.skipped:
             self.parts.append(data)
             if self.links:

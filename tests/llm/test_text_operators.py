@@ -226,3 +226,12 @@ def test_secrets_are_found_in_wrapped_base64(width, end, pack):
     assert ("assign", start, stop + 1, 1) in find_spans(text)
     left = redact(text)
     assert left.startswith("é start\n") and left.endswith("\nend") and text[start:stop + 1] not in left
+
+
+@pytest.mark.parametrize("head", [
+    "<head><title>T</title><body>", "<head><title>T</title><meta charset=utf-8>", "<head><noscript><img src=x></noscript><script>var a='<p>';</script><body>",
+    "<head><title>A <b>bold</b> title</title></head><body>", "<head><noscript><style>p{}</style></head><body>"])
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(head):
+    model = fit_content_model(labelled_pages())
+    body = "<article><h1>A story</h1><p>This is the first paragraph of the story, and it is long enough to be one.</p></article>"
+    assert main_texts([f"<html>{head}{body}"], model) == ["A story\nThis is the first paragraph of the story, and it is long enough to be one."]
