@@ -6,6 +6,7 @@ import os
 import shutil
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from pulsegrid.plans import serving
 from pulsegrid.streaming import live_view, payload_streams
@@ -73,6 +74,17 @@ def test_device_feature_stream_equals_batch_after_restart(spark, small, tmp_path
             assert got[c].tolist() == want[c].tolist(), c
 
 
+def test_device_features_split_the_readings_of_one_device(spark, small, tmp_path):
+    table = spark.read.parquet(f"{small}/vital_payloads.parquet").dropDuplicates(["payload_id"])
+    cuts = table.selectExpr("percentile_approx(received_at, array(0.3, 0.6))").first()[0]
+    parts = [table.where(F.col("received_at") <= cuts[0]), table.where(F.col("received_at").between(*cuts) & (F.col("received_at") > cuts[0])),
+             table.where(F.col("received_at") > cuts[1])]
+    found = [payload_streams.batch_features(part, i, str(tmp_path / "tails"), chunk_rows=15) for i, part in enumerate(parts)]
+    columns = ["payload_id", "device_id", "n_readings", "heart_rate_delta", "sequence"]
+    got = sorted(r for part in found for r in part.select(*columns).collect())
+    assert got == sorted(serving.device_features(spark, small).select(*columns).collect())
+
+
 def test_live_view_snapshot_after_restart(spark, small, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
