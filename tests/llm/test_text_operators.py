@@ -235,3 +235,13 @@ def test_main_text_of_pages_that_leave_out_the_end_of_the_head(head):
     model = fit_content_model(labelled_pages())
     body = "<article><h1>A story</h1><p>This is the first paragraph of the story, and it is long enough to be one.</p></article>"
     assert main_texts([f"<html>{head}{body}"], model) == ["A story\nThis is the first paragraph of the story, and it is long enough to be one."]
+
+
+def test_corpus_keeps_texts_whose_id_is_null_or_repeated(spark):
+    from corpus_pipeline import drop_near_duplicates
+
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [(None, "one text of its own"), (None, "another text of its own"), (5, long), (4, long + " end"), (None, long), (4, "a different text under id four"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(str, found)) == sorted(str(r) for i, r in enumerate(docs.collect()) if i not in (2, 4))
