@@ -167,10 +167,21 @@ def _index(tree: ClusterTree) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _route(tree: ClusterTree, visits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def opened_leaves(tree: ClusterTree, vector: np.ndarray, visits: int, rows: dict[int, int], k: int) -> list[int]:
+    """The nearest leaves: as many as `visits`, and on until they hold more than k candidates, as one may be the query."""
+    leaves, held = [], 0
+    for leaf in tree.visits(vector):
+        if len(leaves) >= visits and held > k:
+            break
+        leaves.append(leaf)
+        held += rows.get(leaf, 0)
+    return leaves
+
+
+def _route(tree: ClusterTree, visits: int, rows: dict[int, int], k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for _, leaf in zip(range(visits), tree.visits(v))] for v in matrix(batch.column("vector"))]
+            leaves = [opened_leaves(tree, v, visits, rows, k) for v in matrix(batch.column("vector"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], [*batch.schema.names, "leaves"])
     return run
 
@@ -191,7 +202,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, r
 
     `is_query` is a condition on vec_id. Returns query_id, rank (from 1), vec_id and score
     (the inner product of the original vectors); fewer than k rows only if there are fewer
-    candidates in the leaves visited. Ties go to the smaller vec_id. Null vectors, those
+    candidates. Ties go to the smaller vec_id. Null vectors, those
     with null or non-finite components, zero vectors and those of an unusual length take no
     part. Needs vec_id and embedding; repeated ids count as candidates of their own.
     """
@@ -206,11 +217,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS, r
     visits = calibrated_visits(tree, candidates, queries, k, recall)
 
     indexed = checkpointed(candidates.mapInArrow(_index(tree), "vec_id long, vector array<double>, leaf long"))
-    sizes = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))  # a row per leaf of the bounded tree
+    counts = checkpointed(indexed.groupBy("leaf").agg(F.count("*").alias("rows")))  # a row per leaf of the bounded tree
+    sizes = counts.select("leaf", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
+    held = {r["leaf"]: r["rows"] for r in counts.collect()}
     blocks = indexed.join(F.broadcast(sizes), "leaf").groupBy("leaf", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select(
         "leaf", "block", F.col("rows.vec_id").alias("vec_ids"), F.flatten("rows.vector").alias("vectors"))
-    routed = queries.mapInArrow(_route(tree, visits), "vec_id long, vector array<double>, leaves array<long>").select(
+    routed = queries.mapInArrow(_route(tree, visits, held, k), "vec_id long, vector array<double>, leaves array<long>").select(
         "vec_id", "vector", F.explode("leaves").alias("leaf"))
     routed = checkpointed(routed)
     parts = routed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))

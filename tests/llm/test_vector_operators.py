@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pulsegrid.llm.exact_search import highest_products
-from pulsegrid.llm.nearest_neighbours import nearest_neighbours
+from pulsegrid.llm.nearest_neighbours import ClusterTree, nearest_neighbours, opened_leaves
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
@@ -46,6 +46,15 @@ def test_neighbours_are_near_brute_force(spark, vectors):
     assert len({r[::2] for r in found} & {r[::2] for r in want}) >= 0.9 * len(want)
 
 
+def test_leaves_are_opened_until_they_hold_enough_candidates():
+    centres = np.array([[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [-1.0, 0.0, 0.0]])
+    tree, query = ClusterTree(centres, [[1, 2, 3], [], [], []], 1.0), np.array([1.0, 0.0])
+    assert opened_leaves(tree, query, 1, {1: 3, 2: 18, 3: 50}, 20) == [1, 2]
+    assert opened_leaves(tree, query, 1, {1: 3, 2: 17, 3: 50}, 20) == [1, 2, 3]
+    assert opened_leaves(tree, query, 2, {1: 30, 2: 1, 3: 50}, 20) == [1, 2]
+    assert opened_leaves(tree, query, 1, {1: 3}, 20) == [1, 2, 3]
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [0.5, 0.5], "x")], SCHEMA)
     assert [tuple(r) for r in highest_products(few, "vec_id % 50 = 0").collect()] == [(0, 1, 1, 128 * 256)]
