@@ -101,9 +101,9 @@ def learn_evidence(labelled: DataFrame, labels: Sequence[str] = LABELS) -> tuple
     The telling words come from all labelled documents; their weights are fitted by
     logistic regression on a seeded sample of at most SAMPLE_DOCUMENTS of them.
     """
-    labelled = labelled.select(F.col("text").cast("binary").alias("text"), *(F.col(c).cast("long") for c in labels))
+    labelled = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), *(F.col(c).cast("long") for c in labels))
     telling = telling_words(labelled, labels)
-    rows = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).mapInArrow(
+    rows = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).mapInArrow(
         _telling(telling, labels), ", ".join(["words array<long>", *(f"{c} long" for c in labels)])).toArrow()
     lists = [np.array(w, int) for w in rows["words"].to_pylist()]
     base, weights = np.zeros(len(labels)), np.zeros((len(labels), _SIZE))

@@ -245,3 +245,14 @@ def test_corpus_keeps_texts_whose_id_is_null_or_repeated(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(str, found)) == sorted(str(r) for i, r in enumerate(docs.collect()) if i not in (2, 4))
+
+
+def test_copies_of_one_text_do_not_fill_the_quality_sample(spark, monkeypatch):
+    from pulsegrid.llm import quality
+
+    monkeypatch.setattr(quality, "SAMPLE_DOCUMENTS", 100)
+    texts = spark.range(200).selectExpr("id as doc_id", "concat(if(id % 2 = 0, 'good fine clear plain', 'junk spam click win'), ' n', id) as text", "1 - id % 2 as quality", "0 as toxic")
+    first = texts.orderBy(F.xxhash64(F.col("text").cast("binary"))).first()
+    copies = spark.range(1000, 1200).select(F.col("id").alias("doc_id"), F.lit(first.text).alias("text"), F.lit(first.quality).alias("quality"), F.lit(0).alias("toxic"))
+    _, weights = quality.learn_evidence(texts.unionByName(copies))
+    assert weights[0].any()  # both labels are in the sample
