@@ -1,7 +1,7 @@
 """Document quality by hierarchical empirical Bayes.
 
-A document's words give classifier evidence: log-odds, learned from labelled documents. Sites give the prior: the share of good documents of a host is
-drawn towards the share of all, and that of a section of the host towards the host's,
+A document's words give classifier evidence: log-odds, learned from labelled documents. Sites give the prior: the share of good documents of a source is
+drawn towards the share of all, and that of a language within the source towards the source's,
 the more so the fewer documents they have. Both join in one posterior per document.
 Evidence and site counts cover all documents; everything beyond the word counts of a
 text is grouped aggregation.
