@@ -6,9 +6,9 @@ Each micro-batch of field rows is appended to the job's own store copy
 not change and new records only push it further out) and the record holding
 the largest write sequence. So each batch merges its record keys with the
 previous snapshot's keys, keeps the 31 that matter, and resolves only those
-records' fields from the store copy, reading just their date partitions. The
-snapshot table is replaced every batch; replaying a batch after a failure gives
-the same snapshot.
+records' fields from the store copy, reading just their date partitions. Each
+batch writes a new snapshot and its keys; they count once the batch is
+committed, so a stop at any point leaves the snapshot before it in place.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pulsegrid.constants import LABELS, MEASUREMENT, VITALS
 from pulsegrid.functions.probabilities import trust_score
 from pulsegrid.functions.timestamps import utc_date
 from pulsegrid.operators.store import RECORD_KEY, pivot_fields
-from pulsegrid.sources.ledger import path_exists
-from pulsegrid.streaming.common import run, table_stream
+from pulsegrid.sources.commits import CommittedTables
+from pulsegrid.streaming.common import committed_sink, run, table_stream
 
 POINTS_SCHEMA = (
     "measurement string, time timestamp, device_id string, final_label string, field string, "
@@ -31,20 +31,18 @@ STATE_SCHEMA = "view string, time timestamp, device_id string, final_label strin
 SNAPSHOT_COLUMNS = ["view", "position", "time", "device_id", "final_label", *VITALS, "trust_score"]
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+SNAPSHOT_SCHEMA = ("view string, position int, time timestamp, device_id string, final_label string, "
+                   + ", ".join(f"{v} double" for v in VITALS) + ", trust_score double")
 
 
-def update_snapshot(batch: DataFrame, batch_id: int, out_root: str, n: int = 30) -> None:
+def update_snapshot(batch: DataFrame, batch_id: int, tables: CommittedTables, n: int = 30) -> None:
+    """Write the field rows of a micro-batch, the snapshot after it and the keys of its records."""
     spark = batch.sparkSession
     rows = batch.where(F.col("measurement") == MEASUREMENT).withColumn("date", utc_date(F.col("time")))
-    store = f"{out_root}/store"
-    rows.write.mode("overwrite").partitionBy("date").parquet(f"{store}/batch={batch_id:012d}")
+    rows.write.mode("overwrite").partitionBy("date").parquet(tables.part("store", batch_id))
 
-    # The previous state (at most n + 1 rows) is fully read before it is replaced below.
-    prev = _read_state(spark, f"{out_root}/state").cache()
+    before = tables.last()[0]
+    prev = spark.createDataFrame([], STATE_SCHEMA) if before < 0 else spark.read.schema(STATE_SCHEMA).parquet(tables.part("state", before))
     keys = prev.where(F.col("view") == "timeline").select(*RECORD_KEY).unionByName(
         rows.select(*RECORD_KEY).distinct()
     ).distinct()
@@ -56,12 +54,11 @@ def update_snapshot(batch: DataFrame, batch_id: int, out_root: str, n: int = 30)
     wanted = timeline.select(*RECORD_KEY).unionByName(latest.select(*RECORD_KEY)).distinct().collect()  # at most n + 1 rows
     state = timeline.select(F.lit("timeline").alias("view"), *RECORD_KEY, F.lit(None).cast("bigint").alias("write_seq"))
     state = state.unionByName(latest.select(F.lit("latest").alias("view"), *RECORD_KEY, "write_seq")).collect()
-    prev.unpersist()
 
     if wanted:
         key_df = spark.createDataFrame([tuple(r) for r in wanted], "time timestamp, device_id string, final_label string")
         dates = sorted({r["time"].date() for r in wanted if r["time"] is not None})
-        points = spark.read.schema(f"{POINTS_SCHEMA}, batch string, date date").option("basePath", store).parquet(store)
+        points = spark.read.schema(f"{POINTS_SCHEMA}, batch string, date date").parquet(f"{tables.root}/store")
         if dates:
             points = points.where(F.col("date").isin(*dates))
         # At most n + 1 keys: a bounded broadcast.
@@ -82,29 +79,26 @@ def update_snapshot(batch: DataFrame, batch_id: int, out_root: str, n: int = 30)
             *RECORD_KEY, *[F.coalesce(F.col(v), F.lit(0.0)).alias(v) for v in VITALS], "trust_score",
         )
     else:
-        snap = spark.createDataFrame([], "view string, position int, time timestamp, device_id string, "
-                                     "final_label string, temperature double, heart_rate double, spo2 double, "
-                                     "respiratory_rate double, trust_score double")
-    snap.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(f"{out_root}/snapshot")
-    spark.createDataFrame([tuple(r) for r in state], STATE_SCHEMA).write.mode("overwrite").parquet(f"{out_root}/state")
+        snap = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    tables.write(snap.select(*SNAPSHOT_COLUMNS), "snapshot", batch_id)
+    tables.write(spark.createDataFrame([tuple(r) for r in state], STATE_SCHEMA), "state", batch_id)
+    for name in ("snapshot", "state"):
+        tables.drop_part(name, before - 1)
 
 
 def live_view_job(spark: SparkSession, source_dir: str, out_root: str, file_glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None, trigger: dict | None = None, n: int = 30):
-    """Keep ``<out_root>/snapshot`` current as field rows stream in (default every 3 seconds)."""
+    """Keep the snapshot current as field rows stream in."""
     stream = table_stream(spark, source_dir, POINTS_SCHEMA, file_glob, max_files_per_trigger)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        update_snapshot(batch, batch_id, out_root, n)
-
+    tables = CommittedTables(spark, out_root)
+    sink = committed_sink(tables, lambda batch, batch_id: update_snapshot(batch, batch_id, tables, n))
     return run(stream.writeStream.foreachBatch(sink), f"{out_root}/_checkpoint", trigger)
 
 
 def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
-    path = f"{out_root}/snapshot"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "view string, position int, time timestamp, device_id string, "
-                                     "final_label string, temperature double, heart_rate double, spo2 double, "
-                                     "respiratory_rate double, trust_score double")
-    return spark.read.parquet(path)
-
+    """The snapshot committed last."""
+    tables = CommittedTables(spark, out_root)
+    version, _ = tables.last()
+    if version < 0:
+        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(tables.part("snapshot", version))

@@ -11,7 +11,8 @@ from pulsegrid.operators.store import RECORD_KEY, pivot_fields
 from pulsegrid.plans.ledger import backfill_ledger
 from pulsegrid.plans.training import critical_patients, patient_daily_summary
 from pulsegrid.session import table
-from pulsegrid.streaming.common import read_batches, run, table_stream, write_batch
+from pulsegrid.sources.commits import CommittedTables
+from pulsegrid.streaming.common import committed_sink, run, table_stream
 
 
 @pytest.mark.parametrize(("rows", "low_rows", "want"), [(200_000, 100_000, 36.5), (200_000, 100_100, 36.0), (200_001, 100_000, 37.0)])
@@ -20,11 +21,18 @@ def test_median_between_two_common_values(spark, rows, low_rows, want):
     assert exact_medians(values, ["a", "b"]) == {"a": want, "b": None}
 
 
-def test_stream_reads_a_table_of_several_part_files(spark, tmp_path):
-    spark.range(100).repartition(4).write.parquet(f"{tmp_path}/numbers.parquet")
-    rows = table_stream(spark, str(tmp_path), "id long", "numbers.parquet")
-    run(rows.writeStream.foreachBatch(lambda df, i: write_batch(df, f"{tmp_path}/out", i)), f"{tmp_path}/checkpoint")
-    assert read_batches(spark, f"{tmp_path}/out", "id long").count() == 100
+@pytest.mark.parametrize("parts", [0, 4])
+def test_stream_reads_a_table_that_is_a_file_or_a_folder(spark, tmp_path, parts):
+    spark.range(100).repartition(parts or 1).write.parquet(f"{tmp_path}/written")
+    if parts:
+        (tmp_path / "written").rename(tmp_path / "numbers.parquet")
+    else:
+        next((tmp_path / "written").glob("*.parquet")).rename(tmp_path / "numbers.parquet")
+    spark.range(7).write.parquet(f"{tmp_path}/others.parquet")
+    rows, tables = table_stream(spark, str(tmp_path), "id long", "numbers.parquet"), CommittedTables(spark, f"{tmp_path}/out")
+    sink = committed_sink(tables, lambda df, i: tables.write(df, "numbers", i) and None)
+    run(rows.dropDuplicates(["id"]).writeStream.foreachBatch(sink), f"{tmp_path}/checkpoint")
+    assert tables.read("numbers", "id long").count() == 100
 
 
 def test_every_record_is_kept_whatever_fields_are_asked(spark, odd):

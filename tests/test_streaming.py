@@ -6,9 +6,11 @@ import os
 import shutil
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.plans import serving
+from pulsegrid.plans import serving, store, streams
+from pulsegrid.sources.commits import CommittedTables
 from pulsegrid.streaming import live_view, payload_streams
 
 
@@ -79,7 +81,8 @@ def test_device_features_split_the_readings_of_one_device(spark, small, tmp_path
     cuts = table.selectExpr("percentile_approx(received_at, array(0.3, 0.6))").first()[0]
     parts = [table.where(F.col("received_at") <= cuts[0]), table.where(F.col("received_at").between(*cuts) & (F.col("received_at") > cuts[0])),
              table.where(F.col("received_at") > cuts[1])]
-    found = [payload_streams.batch_features(part, i, str(tmp_path / "tails"), chunk_rows=15) for i, part in enumerate(parts)]
+    tables = CommittedTables(spark, str(tmp_path))
+    found = [payload_streams.batch_features(part, i, tables, chunk_rows=15) for i, part in enumerate(parts)]
     columns = ["payload_id", "device_id", "n_readings", "heart_rate_delta", "sequence"]
     got = sorted(r for part in found for r in part.select(*columns).collect())
     assert got == sorted(serving.device_features(spark, small).select(*columns).collect())
@@ -99,8 +102,6 @@ def test_live_view_snapshot_after_restart(spark, small, tmp_path):
         p.rename(src / p.name)
     live_view.live_view_job(spark, str(src), out, max_files_per_trigger=1)
     snap = live_view.read_snapshot(spark, out).toPandas()
-    from pulsegrid.plans import store
-
     timeline = store.vitals_timeline(spark, small).toPandas().sort_values("position")
     mine = snap[snap["view"] == "timeline"].sort_values("position")
     assert mine["position"].tolist() == timeline["position"].tolist()
@@ -110,3 +111,26 @@ def test_live_view_snapshot_after_restart(spark, small, tmp_path):
     top = snap[snap["view"] == "latest"]
     assert len(top) == 1 and top["device_id"].iloc[0] == latest["device_id"].iloc[0]
     assert np.isclose(top["trust_score"].iloc[0], latest["trust_score"].iloc[0])
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_stream_jobs_drain_tables_of_either_form(spark, tiny, tmp_path, as_folder):
+    data = tiny
+    if as_folder:
+        data = str(tmp_path)
+        for name in ("vital_payloads", "vital_points"):
+            spark.read.parquet(f"{tiny}/{name}.parquet").repartition(3).write.parquet(f"{data}/{name}.parquet")
+    key = lambda df: sorted(r["payload_id"] for r in df.select("payload_id").collect())
+    assert key(streams.stream_ingest_payloads(spark, data)) == key(serving.ingest_payloads(spark, tiny))
+    assert key(streams.stream_device_features(spark, data)) == key(serving.device_features_batch(spark, tiny))
+    assert streams.stream_live_view(spark, data).where("view = 'timeline'").count() == 30
+
+
+def test_disk_use_stays_level_over_many_batches(spark, tmp_path):
+    tables = CommittedTables(spark, str(tmp_path))
+    for i in range(8):
+        tables.write(spark.range(3), "tails", i)
+        tables.drop_part("tails", i - 2)
+        tables.commit(i)
+    assert len(list((tmp_path / "tails").iterdir())) == 2
+    assert len(list((tmp_path / "_commits").glob("*.json"))) == 2
