@@ -24,7 +24,7 @@ from pulsegrid.session import checkpointed, ship_package
 SCALE = 256
 SHARD_ROWS = 4096
 ANCHOR_ROWS = 1024
-#: Entries of each sorted list that are read first; the number doubles with each round.
+#: How far the sorted lists are read first; the depth doubles with each round.
 FIRST_READ = 16
 _FOUND = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
 
@@ -34,39 +34,56 @@ class SortedShard:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, values: np.ndarray):
         self.ids, self.labels, self.values = ids, labels, values
-        self.order = np.argsort(values, axis=0, kind="stable")
+        self.floats, self.largest = values.astype(float), float(np.abs(values).max(initial=0))
+        order = np.argsort(values, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(values, order, 0)
+        places = np.arange(len(ids), dtype=np.int16 if len(ids) < 1 << 15 else np.int32)[:, None]
+        from_low = np.empty(values.shape, places.dtype)
+        np.put_along_axis(from_low, order, places, 0)
+        # in each list, from its low and its high end; one list after the other in memory
+        self.places = np.ascontiguousarray(np.concatenate([from_low.T, len(ids) - 1 - from_low.T]))
+        self._places, self._rows = np.empty(from_low.T.shape, from_low.dtype), np.empty(values.shape)  # room that all searches use
 
     def search(self, anchor: np.ndarray, allowed: np.ndarray, windows: list[tuple[int | None, int | None]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores, (places, scores) of the k best allowed vectors in it; ties to the smaller id."""
-        used = np.flatnonzero(anchor)
-        ahead = anchor[used] > 0
-        scores, seen = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
-        read, step = 0, FIRST_READ
-        while True:
-            end = min(read + step, len(self.ids))
-            highest = self.order[len(self.ids) - end:len(self.ids) - read][::-1]
-            entries = np.where(ahead, highest[:, used], self.order[read:end, used])
-            new = np.unique(entries)
-            new = new[~seen[new]]
-            seen[new] = True
-            scores[new] = self.values[new] @ anchor
-            if len(used) == 0 or end == len(self.ids):  # a zero anchor ties with all
-                seen[:] = True
-                threshold = None
+        """For each window of scores, (places, scores) of the k best allowed vectors in it; ties to the smaller id.
+
+        All lists are read side by side. How far they are read when a vector turns up first is its best
+        place in any of them, so the vectors are sorted by that and scored as the reading gets there.
+        """
+        ahead, used, n = anchor > 0, np.flatnonzero(anchor), len(self.ids)
+        vector = anchor.astype(float)
+        exact = self.largest * np.abs(vector).sum() < 2 ** 53  # then doubles add up exactly, and faster
+        lists = self._places[:len(used)]
+        np.take(self.places, used + ahead[used] * len(anchor), axis=0, out=lists, mode="clip")
+        depths = lists.min(axis=0, initial=n - 1)
+        met = np.argsort(depths, kind="stable")
+        depths, allowed, scores = depths[met], allowed[met], np.zeros(n, np.int64)
+        seen, read = 0, 0
+        while seen < n:
+            read = min(max(2 * read, FIRST_READ), n)
+            new = slice(seen, int(np.searchsorted(depths, read)))
+            if exact:
+                rows = self._rows[new]
+                np.take(self.floats, met[new], axis=0, out=rows, mode="clip")
+                scores[new] = rows @ vector
             else:
-                threshold = int(self.values[entries[-1], used] @ anchor[used])
-            places = np.flatnonzero(seen & allowed)
-            places = places[np.lexsort((self.ids[places], -scores[places]))]
-            found, falling = [], -scores[places]
-            for low, high in windows:
-                first = 0 if high is None else np.searchsorted(falling, -high)
-                last = len(places) if low is None else np.searchsorted(falling, -low, side="right")
-                found.append((places[first:min(last, first + k)], scores[places[first:min(last, first + k)]]))
-            if threshold is None or all(
-                    (low is not None and threshold < low) or (len(best) == k and threshold < best[-1])
-                    for (low, _), (_, best) in zip(windows, found)):
-                return found
-            read, step = end, 2 * step
+                scores[new] = self.values[met[new]] @ anchor
+            seen = new.stop
+            threshold = int(np.where(ahead, self.sorted[n - read], self.sorted[read - 1]) @ anchor)
+            above = scores[:seen][allowed[:seen] & (scores[:seen] > threshold)]
+            if all((low is not None and threshold < low) or
+                   np.count_nonzero((above >= (threshold if low is None else low)) & (above <= (above.max(initial=threshold) if high is None else high))) >= k
+                   for low, high in windows):
+                break
+        places = np.flatnonzero(allowed[:seen])
+        places = places[np.lexsort((self.ids[met[places]], -scores[places]))]
+        found, falling = [], -scores[places]
+        for low, high in windows:
+            first = 0 if high is None else np.searchsorted(falling, -high)
+            last = len(places) if low is None else np.searchsorted(falling, -low, side="right")
+            best = places[first:min(last, first + k)]
+            found.append((met[best], scores[best]))
+        return found
 
 
 def _searches(same_label: bool, k: int, percents: tuple[int, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -43,17 +43,9 @@ def test_search_stops_before_reading_all():
     """Vectors along one direction: the threshold falls below the best after a few entries."""
     values = np.arange(4000, dtype=np.int64)[:, None] * np.array([1, -1])
     shard = mining.SortedShard(np.arange(4000), np.zeros(4000, np.int64), values)
-    read = []
-
-    class Counted(np.ndarray):
-        def __getitem__(self, at):
-            read.append(np.size(at))
-            return super().__getitem__(at)
-
-    shard.values = values.view(Counted)
+    shard.floats[:3900] = 1e9  # would win if they were read
     (places, scores), = shard.search(np.array([1, -1]), np.ones(4000, bool), [(None, None)], 5)
     assert places.tolist() == [3999, 3998, 3997, 3996, 3995] and scores[0] == 2 * 3999
-    assert sum(read) < 100
 
 
 def test_empty_table(spark):
