@@ -16,6 +16,7 @@ from pulsegrid.functions.rsa import PublicKey, generate_keypair
 from pulsegrid.operators import ledger as ledger_ops
 from pulsegrid.operators import store
 from pulsegrid.session import scratch_path, table
+from pulsegrid.sources.record_store import RecordStore
 
 WIDE_COLUMNS = store.RECORD_KEY + STORE_FIELDS
 
@@ -116,16 +117,31 @@ def content_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_ops.with_content_address(rec).select(*store.RECORD_KEY, "data_hash", "storage_id")
 
 
-def sealed_records(spark: SparkSession, data_dir: str, public_key: PublicKey | None = None) -> DataFrame:
-    """Wide records, each with an envelope; missing ones are encrypted and written first."""
-    rec = records(spark, data_dir)
-    key = public_key or generate_keypair(spark).public()
-    return ledger_ops.seal_missing_envelopes(rec, key, scratch_path(spark, "sealed_envelopes"))
+def fresh_store(spark: SparkSession, data_dir: str, purpose: str) -> RecordStore:
+    return RecordStore(spark, points(spark, data_dir), scratch_path(spark, purpose))
+
+
+def sealed_records(held: RecordStore, public_key: PublicKey) -> DataFrame:
+    """Wide records, each with an envelope; missing ones are encrypted and written back to the store first."""
+    had, sealed = ledger_ops.seal_missing_envelopes(store.pivot_fields(held.points(), with_write_seq=True), public_key, held)
+    return had.unionByName(sealed)
+
+
+def seal_stored_records_in(held: RecordStore, public_key: PublicKey) -> DataFrame:
+    """Encrypt every stored record without an envelope and write it back; the addresses of the new envelopes."""
+    _, sealed = ledger_ops.seal_missing_envelopes(store.pivot_fields(held.points(), with_write_seq=True), public_key, held)
+    return ledger_ops.with_content_address(sealed).select(*store.RECORD_KEY, "data_hash", "storage_id")
+
+
+def seal_stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal the store's open records for a custodian key pair made for this run."""
+    return seal_stored_records_in(fresh_store(spark, data_dir, "sealed_store"), generate_keypair(spark).public())
 
 
 def prepare_ledger_entries(spark: SparkSession, data_dir: str, wallet: str = ZERO_WALLET) -> DataFrame:
     """Each stored record as a ledger entry ready to append."""
-    prepared = ledger_ops.prepare_entries(sealed_records(spark, data_dir), wallet=wallet)
+    prepared = ledger_ops.prepare_entries(
+        sealed_records(fresh_store(spark, data_dir, "prepared_store"), generate_keypair(spark).public()), wallet=wallet)
     return prepared.select(
         "time", "device_id", F.col("_entry_label").alias("final_label"), "patient_id", "data_hash", "storage_id",
         "doctor_wallet", "timestamp", "trust_score_bps", "encryption_algorithm", "encrypted_size",

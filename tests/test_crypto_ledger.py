@@ -11,13 +11,15 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.constants import VITALS
 from pulsegrid.functions import envelope as env
 from pulsegrid.functions import rsa
 from pulsegrid.operators import ledger as L
-from pulsegrid.operators.store import pivot_fields
+from pulsegrid.operators.store import RECORD_KEY, pivot_fields
+from pulsegrid.plans import evaluation, store
 from pulsegrid.plans import ledger as ledger_jobs
-from pulsegrid.plans import store
 from pulsegrid.sources.ledger import Ledger
+from pulsegrid.sources.record_store import RecordStore
 
 
 @pytest.fixture(scope="module")
@@ -86,10 +88,11 @@ def test_envelope_length_for_75_byte_text(spark, keys):
     assert len(out.envelope) == 748
 
 
-def test_append_gives_dense_ids_and_backfill_is_idempotent(spark, small, tmp_path):
+def test_append_gives_dense_ids_and_backfill_is_idempotent(spark, small, tmp_path, keys):
     ledger = Ledger(spark, ledger_jobs.entries(spark, small), str(tmp_path / "ledger"))
     start = ledger.next_record_id()
-    records = store.sealed_records(spark, small)
+    held = RecordStore(spark, store.points(spark, small), str(tmp_path / "store"))
+    records = store.sealed_records(held, keys.public())
     first = L.backfill(records, ledger, "b1").cache()
     stored = first.where("outcome = 'stored'").select("record_id").toPandas()["record_id"].sort_values().tolist()
     assert stored == list(range(start, start + len(stored)))
@@ -100,17 +103,52 @@ def test_append_gives_dense_ids_and_backfill_is_idempotent(spark, small, tmp_pat
     # One stored record per epoch second that was free.
     secs = first.where("outcome = 'stored'").select(F.floor(F.unix_micros("time") / 1e6).alias("s"))
     assert secs.distinct().count() == len(stored)
-
-
-def test_retrying_a_batch_replaces_it(spark, small, tmp_path):
+    # The new entries point to ciphertext that the store holds.
+    status = L.verify(pivot_fields(held.points(), with_write_seq=True), ledger.entries())
+    assert {r.status for r in status.where(F.col("record_id") >= start).select("status").distinct().collect()} == {"ok"}
+
+
+def test_sealing_fills_the_store_once(spark, small, tmp_path, keys):
+    held = RecordStore(spark, store.points(spark, small), str(tmp_path / "store"))
+    before = pivot_fields(held.points()).toPandas().set_index(RECORD_KEY).sort_index()
+    sealed = store.seal_stored_records_in(held, keys.public()).toPandas().set_index(RECORD_KEY).sort_index()
+    assert len(sealed) == before["encrypted_vitals"].isna().sum() > 0
+    records = pivot_fields(held.points())
+    after = L.with_content_address(records).toPandas().set_index(RECORD_KEY).sort_index()
+    assert after["encrypted_vitals"].notna().all()
+    assert after.loc[sealed.index, "data_hash"].tolist() == sealed["data_hash"].tolist()
+    kept = before["encrypted_vitals"].notna()
+    assert after.loc[kept, "encrypted_vitals"].equals(before.loc[kept, "encrypted_vitals"])
+    assert after[VITALS].equals(before[VITALS])
+    opened = env.decrypt_column(records.select("encrypted_vitals", *[F.col(v).alias(f"stored_{v}") for v in VITALS]), "encrypted_vitals", keys)
+    assert opened.where("not decryption_error").where(" or ".join(f"not {v} <=> stored_{v}" for v in VITALS)).count() == 0
+    assert opened.where("not decryption_error").count() == len(sealed)
+    assert store.seal_stored_records_in(held, keys.public()).count() == 0
+
+
+def test_records_scored_elsewhere_are_stored_and_anchored(spark, tiny, tmp_path, keys):
+    held = RecordStore(spark, store.points(spark, tiny), str(tmp_path / "store"))
+    ledger = Ledger(spark, ledger_jobs.entries(spark, tiny), str(tmp_path / "ledger"))
+    start, scored = ledger.next_record_id(), evaluation.fused(spark, tiny).withColumn("time", F.col("ts")).withColumn("device_id", F.col("patient_id"))
+    found = ledger_jobs.anchor_scored_records_in(scored, held, ledger, keys.public()).orderBy("reading_id").collect()
+    assert [r.record_id for r in found] == list(range(start, start + scored.count()))
+    assert len({r.data_hash for r in found}) == len(found)
+    trust = {r.reading_id: r.trust_score_bps for r in evaluation.trust_scores(spark, tiny).collect()}
+    assert {r.reading_id: r.trust_score_bps for r in found} == trust
+    # of readings that share a record the last stays, and its entry is the one that verifies
+    last = {(r.device_id, r.timestamp, r.final_label): r.record_id for r in found}
+    status = {r.record_id: r.status for r in L.verify(pivot_fields(held.points(), with_write_seq=True), ledger.entries()).collect()}
+    assert {status[i] for i in last.values()} == {"ok"}
+
+
+def test_retrying_a_batch_changes_nothing(spark, small, tmp_path):
     ledger = Ledger(spark, None, str(tmp_path / "ledger"))
     rows = spark.createDataFrame(
         [(0, "p", "0xa", "s", "w", 1, "normal_vitals", 10), (1, "p", "0xb", "s", "w", 2, "normal_vitals", 20)],
         "record_id long, patient_id string, data_hash string, storage_id string, doctor_wallet string, "
         "timestamp long, final_label string, trust_score_bps long")
-    ledger.append(rows, "000001")
-    assert ledger.next_record_id(exclude_batch="000001") == 0
-    ledger.append(rows, "000001")
+    first = ledger.append(rows, "000001").collect()
+    assert ledger.append(rows, "000001").collect() == first
     assert ledger.entries().count() == 2 and ledger.next_record_id() == 2
 
 
