@@ -3,17 +3,20 @@
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join keeps every such link's effect on the components exactly:
 
-1. Shingles are ordered from rare to frequent, by counts over all texts. Two
-   linked sets must share a shingle among the first few of this order (the
-   prefix). Sets with the same prefix and size form one group.
+1. Shingles are put in one order for all texts. Two linked sets must share a
+   shingle among the first few of this order (the prefix). A quarter of all
+   shingles, picked by their hash, are counted exactly and come first, from rare
+   to frequent; the others follow by hash. So most prefixes hold shingles of a
+   single text only, and such sets link with nothing. The others form one group
+   for each prefix and size.
 2. Every group is compared with one pivot among the groups that it shares
    prefix shingles with, and every member with the first of its group. This
    settles large groups of copies in as many comparisons as they have members.
 3. All pairs that share a prefix shingle or a group, have compatible sizes and
    are not joined yet are then expanded to members and compared exactly.
 
-Texts are only read and hashed; what is shuffled are prefixes, and the full sets of
-those texts that are compared.
+Texts are only read and hashed; what is shuffled are the counted shingles, prefixes, and
+the full sets of those texts that are compared.
 """
 
 from __future__ import annotations
@@ -22,14 +25,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
 from pulsegrid.llm.text_hashes import shingle_sets
 from pulsegrid.session import checkpointed, table
 
-COUNT_BITS = 18
+#: One in so many shingles is counted.
+COUNTED = 4
 #: Shingles are counted in so many parts of their hash range; two sets share at most the smaller count of each part.
 SHAPE_PARTS = 64
 #: Beyond this many texts to read again, they are found by a shuffled join instead of a broadcast one.
@@ -37,10 +41,6 @@ BROADCAST_ROWS = 500_000
 _BATCH = 256
 
 
-def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """Slices of each batch with the shingle sets of their texts."""
     for batch in batches:
@@ -49,45 +49,29 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
             yield part, shingle_sets([t or b"" for t in part.column("text").to_pylist()], words)
 
 
-def _count_buckets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for _, sets in _sets(batches, words):
-            counts += np.bincount(_bucket(np.concatenate(sets)), minlength=len(counts))
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "texts"])
-    return run
-
-
 def _set_key(shingles: np.ndarray) -> bytes:
     """128 bits that stand for the whole set."""
     turned = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
     return shingles.sum(dtype=np.uint64).tobytes() + (turned ^ (turned >> np.uint64(32))).sum(dtype=np.uint64).tobytes()
 
 
-def _describe(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _describe(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The size of each set, its counted shingles, and as many of the others as a prefix can need."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
-            keys, groups, prefixes = [], [], []
+            keys, counted, others = [], [], []
             shapes = [np.bincount((s & np.uint64(SHAPE_PARTS - 1)).astype(np.int64), minlength=SHAPE_PARTS).astype(np.int32) for s in sets]
-            for shingles in sets:
+            for shingles in sets:  # sorted by hash
                 size = len(shingles)
                 keys.append(_set_key(shingles) if size else None)
-                if 100 * size < percent * (size + 1):  # only an equal set is similar enough
-                    groups.append(None)
-                    prefixes.append(None)
-                    continue
-                length = size + percent * size // -100 + 1
-                weights = counts[_bucket(shingles)]
-                prefix = shingles[np.lexsort((shingles, weights))[:length]]
-                places = np.arange(1, length + 1, dtype=np.uint64)
-                groups.append(int(((prefix ^ np.uint64(size)) * (2 * places + 1)).sum(dtype=np.uint64).view(np.int64)))
-                prefixes.append(prefix.view(np.int64))
+                alone = 100 * size < percent * (size + 1)  # only an equal set is similar enough
+                end = int(np.searchsorted(shingles, np.uint64((1 << 64) // COUNTED)))
+                counted.append(None if alone else shingles[:end].view(np.int64))
+                others.append(None if alone else shingles[end:end + size + percent * size // -100 + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                 pa.array(shapes, pa.list_(pa.int32()))],
-                ["doc_id", "set_key", "n_shingles", "prefix_group", "prefix", "shape"])
+                 pa.array(counted, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64())), pa.array(shapes, pa.list_(pa.int32()))],
+                ["doc_id", "set_key", "n_shingles", "counted", "others", "shape"])
     return run
 
 
@@ -102,13 +86,17 @@ def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
+def _can_link(percent: int, shape_a: str, shape_b: str, n_a: str, n_b: str) -> Column:
+    """Whether two sets can share enough, judged by how many shingles each has in every part of the hash range."""
+    most = F.aggregate(F.zip_with(shape_a, shape_b, lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * most >= percent * (F.col(n_a) + F.col(n_b))
+
+
 def _similar(pairs: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets reach the similarity. Reads the texts of these sets again."""
     one = members.select(F.col("set_id").alias("a"), F.col("shape").alias("shape_a"), F.col("n").alias("n_a"))
     two = members.select(F.col("set_id").alias("b"), F.col("shape").alias("shape_b"), F.col("n").alias("n_b"))
-    most = F.aggregate(F.zip_with("shape_a", "shape_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    pairs = checkpointed(pairs.join(one, "a").join(two, "b").withColumn("most", most).where(
-        f"{100 + percent} * most >= {percent} * (n_a + n_b)").select("a", "b"))
+    pairs = checkpointed(pairs.join(one, "a").join(two, "b").where(_can_link(percent, "shape_a", "shape_b", "n_a", "n_b")).select("a", "b"))
     used = checkpointed(members.join(
         pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "set_id").select("doc_id", "set_key", "set_id"))
     if used.count() <= BROADCAST_ROWS:
@@ -137,33 +125,41 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     a doc_id are judged by their own text. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    buckets = (texts.select("text").mapInArrow(_count_buckets(words), "bucket long, texts long")
-               .groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow())  # at most 2**COUNT_BITS rows
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[buckets["bucket"].to_numpy()] = buckets["texts"].to_numpy()
     sets = checkpointed(texts.mapInArrow(
-        _describe(words, percent, counts),
-        "doc_id long, set_key binary, n_shingles long, prefix_group long, prefix array<long>, shape array<int>"))
-
+        _describe(words, percent),
+        "doc_id long, set_key binary, n_shingles long, counted array<long>, others array<long>, shape array<int>"))
     members = sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("prefix_group").alias("prefix_group"),
-        F.any_value("shape").alias("shape"))
-    members = checkpointed(members.withColumn("set_id", F.monotonically_increasing_id()))
-    links = _links(texts, sets, members, words, percent)
+        F.min("doc_id").alias("doc_id"), F.any_value(F.struct(F.col("n_shingles").alias("n"), "counted", "others", "shape")).alias("s"))
+    members = checkpointed(members.select("set_key", "doc_id", "s.*", F.monotonically_increasing_id().alias("set_id")))
+    links = _links(texts, _with_prefixes(members, percent), words, percent)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
+    members = members.select("set_key", "set_id", "doc_id")
     firsts = parts.join(members, "set_id").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    joined = members.select("set_key", "set_id", "doc_id").join(parts.join(firsts, "component"), "set_id", "left").select(
+    joined = members.join(parts.join(firsts, "component"), "set_id", "left").select(
         "set_key", F.coalesce("first_id", "doc_id").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def _with_prefixes(members: DataFrame, percent: int) -> DataFrame:
+    """The sets whose prefix holds more than shingles of their own, with that part of it and how many come before."""
+    postings = members.select("set_id", F.explode("counted").alias("shingle"))
+    common = postings.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    known = postings.join(common, "shingle").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("known"))
+    narrow = members.where("counted is not null").select("set_id", "set_key", "doc_id", "n", "shape", "others", F.size("counted").alias("n_counted"))
+    found = narrow.join(known, "set_id", "left").withColumn("known", F.coalesce("known.shingle", F.array().cast("array<long>")))
+    found = found.withColumn("own", F.col("n_counted") - F.size("known")).withColumn(
+        "length", F.expr(f"cast(n - ({percent} * n + 99) div 100 + 1 - own as int)")).where("length > 0")
+    found = found.withColumn("prefix", F.slice(F.concat("known", "others"), F.lit(1), F.col("length")))
+    return checkpointed(found.select("set_id", "set_key", "doc_id", "n", "shape", "own", "prefix", F.xxhash64("n", "own", "prefix").alias("prefix_group")))
+
+
+def _links(texts: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that join all that are connected."""
-    leads = members.where("prefix_group is not null").groupBy("prefix_group").agg(
+    leads = members.groupBy("prefix_group").agg(
         F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
-    postings = sets.where("prefix is not null").select(
-        F.posexplode("prefix").alias("place", "shingle"), "prefix_group", F.col("n_shingles").alias("n"))
+    postings = members.select("own", F.posexplode("prefix").alias("place", "shingle"), "prefix_group", "n").select(
+        (F.col("own") + F.col("place")).alias("place"), "shingle", "prefix_group", "n")
     # half of the bits are enough to leave out nearly all shingles of a single group
     half = (F.col("shingle").bitwiseAND(0xFFFFFFFF)).alias("half")
     spread = postings.groupBy(half).agg(F.min("prefix_group").alias("first"), F.max("prefix_group").alias("last"))
@@ -186,16 +182,17 @@ def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, pe
     places = shared.select("shingle", "prefix_group", "place").unionByName(
         several.select(F.col("prefix_group").alias("shingle"), "prefix_group", F.lit(0).alias("place")))
     labels = connected_components(first, "a", "b").toDF("set_id", "label")
-    labelled = members.join(labels, "set_id", "left").select("set_id", "n", "prefix_group", F.coalesce("label", "set_id").alias("label"))
-    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_id", "n", "place"))
+    labelled = members.join(labels, "set_id", "left").select(
+        "set_id", "n", "shape", "prefix_group", F.coalesce("label", "set_id").alias("label"))
+    lists = checkpointed(places.join(labelled, "prefix_group").select("shingle", "label", "set_id", "n", "place", "shape"))
     kinds = lists.groupBy("shingle", "label").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.min("place").alias("place"))
     crossing = kinds.alias("x").join(kinds.alias("y"), "shingle").where("x.label < y.label").where(
         fits.format(n="x.high", place="x.place", m="y.high", spot="y.place") + " or x.low != x.high or y.low != y.high").select(
         "shingle", F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"))
-    left = lists.toDF("shingle", "label_a", "a", "n_a", "place_a")
-    right = lists.toDF("shingle", "label_b", "b", "n_b", "place_b")
+    left = lists.toDF("shingle", "label_a", "a", "n_a", "place_a", "shape_a")
+    right = lists.toDF("shingle", "label_b", "b", "n_b", "place_b", "shape_b")
     rest = crossing.join(left, ["shingle", "label_a"]).join(right, ["shingle", "label_b"]).where(
-        fits.format(n="n_a", place="place_a", m="n_b", spot="place_b")).select(
+        fits.format(n="n_a", place="place_a", m="n_b", spot="place_b")).where(_can_link(percent, "shape_a", "shape_b", "n_a", "n_b")).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return first.unionByName(_similar(rest, members, texts, words, percent))
 
