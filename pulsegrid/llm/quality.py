@@ -29,7 +29,8 @@ PRIOR_DOCUMENTS = 20.0
 LEAST_RATIO = 25.0
 #: Traits of a text are counted like words: tenths of its words that are distinct, and of its bytes that are marks.
 TRAITS = 22
-#: The most labelled documents that word weights are fitted on.
+#: The most labelled documents that telling words are looked for in, and that their weights are fitted on.
+LABELLED_DOCUMENTS = 50_000
 SAMPLE_DOCUMENTS = 8000
 _TEXTS = 256
 _MARKS = string.punctuation.encode()
@@ -67,7 +68,7 @@ def _word_counts(labels: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def telling_words(labelled: DataFrame, labels: Sequence[str] = LABELS) -> np.ndarray:
-    """For each label, which hashed words tell it, by counts over all labelled documents.
+    """For each label, which hashed words tell it, by counts over labelled documents.
 
     The driver gets at most 2**BUCKET_BITS counts for each label and mark.
     """
@@ -95,15 +96,20 @@ def _telling(telling: np.ndarray, labels: Sequence[str]) -> Callable[[Iterator[p
     return run
 
 
+def _lowest_ids(rows: DataFrame, most: int) -> DataFrame:
+    """A repeatable sample of at most so many ids, small enough to broadcast."""
+    return F.broadcast(rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(most))
+
+
 def learn_evidence(labelled: DataFrame, labels: Sequence[str] = LABELS) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each label beyond its share: of any text, and what each hashed word adds.
 
-    The telling words come from all labelled documents; their weights are fitted by
+    The telling words come from all given documents; their weights are fitted by
     logistic regression on a seeded sample of at most SAMPLE_DOCUMENTS of them.
     """
     labelled = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), *(F.col(c).cast("long") for c in labels))
     telling = telling_words(labelled, labels)
-    rows = labelled.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCUMENTS).mapInArrow(
+    rows = labelled.join(_lowest_ids(labelled, SAMPLE_DOCUMENTS), "doc_id", "left_semi").mapInArrow(
         _telling(telling, labels), ", ".join(["words array<long>", *(f"{c} long" for c in labels)])).toArrow()
     lists = [np.array(w, int) for w in rows["words"].to_pylist()]
     base, weights = np.zeros(len(labels)), np.zeros((len(labels), _SIZE))
@@ -158,13 +164,16 @@ def score_quality(docs: DataFrame, labels_table: DataFrame, levels: Sequence[str
     docs needs doc_id, text and the columns of `levels`, widest first; labels_table has
     doc_id and one 0/1 column for each label, for any part of the documents. A label that
     repeats with other values counts as 1 if any is. Null levels form a site of their own.
+    The classifier learns from at most LABELLED_DOCUMENTS of the labelled documents.
 
     Returns one row per input row: doc_id, the levels, and for each label its chance and
     `<label>_site`, the site's share after shrinking. Null texts have no evidence and get
     the share of their site; without any labels every chance is 0.5.
     """
     marks = labels_table.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in labels))
-    base, weights = learn_evidence(docs.select("doc_id", "text").join(marks, "doc_id"), labels)
+    # the ids are drawn first, so that only the drawn texts move
+    drawn = F.broadcast(checkpointed(marks.join(_lowest_ids(marks, LABELLED_DOCUMENTS), "doc_id", "left_semi")))
+    base, weights = learn_evidence(docs.select("doc_id", "text").join(drawn, "doc_id"), labels)
     schema = ", ".join(["doc_id long", *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in levels), *(f"{c}_evidence double" for c in labels)])
     texts = docs.select("doc_id", *levels, F.col("text").cast("binary").alias("text"))
     scored = checkpointed(texts.mapInArrow(_evidence(base, weights, labels), schema))
