@@ -4,7 +4,7 @@ Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join keeps every such link's effect on the components exactly:
 
 1. Shingles are put in one order for all texts. Two linked sets must share a
-   shingle among the first few of this order (the prefix). A quarter of all
+   shingle among the first few of this order (the prefix). An eighth of all
    shingles, picked by their hash, are counted exactly and come first, from rare
    to frequent; the others follow by hash. So most prefixes hold shingles of a
    single text only, and such sets link with nothing. The others form one group
@@ -33,7 +33,7 @@ from pulsegrid.llm.text_hashes import shingle_sets
 from pulsegrid.session import checkpointed, table
 
 #: One in so many shingles is counted.
-COUNTED = 4
+COUNTED = 8
 #: Shingles are counted in so many parts of their hash range; two sets share at most the smaller count of each part.
 SHAPE_PARTS = 64
 #: Beyond this many texts to read again, they are found by a shuffled join instead of a broadcast one.
@@ -55,23 +55,35 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return shingles.sum(dtype=np.uint64).tobytes() + (turned ^ (turned >> np.uint64(32))).sum(dtype=np.uint64).tobytes()
 
 
+def _keys(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sets in _sets(batches, words):
+            keys = pa.array([_set_key(s) if len(s) else None for s in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), keys, pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "set_key", "n_shingles"])
+    return run
+
+
 def _describe(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The size of each set, its counted shingles, and as many of the others as a prefix can need."""
+    """Of each set that is not empty: its size, its counted shingles, and as many others as they are short of a prefix."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches, words):
-            keys, counted, others = [], [], []
-            shapes = [np.bincount((s & np.uint64(SHAPE_PARTS - 1)).astype(np.int64), minlength=SHAPE_PARTS).astype(np.int32) for s in sets]
-            for shingles in sets:  # sorted by hash
+            filled = [i for i, s in enumerate(sets) if len(s)]
+            counted, others, shapes = [], [], []
+            for shingles in (sets[i] for i in filled):  # sorted by hash
                 size = len(shingles)
-                keys.append(_set_key(shingles) if size else None)
-                alone = 100 * size < percent * (size + 1)  # only an equal set is similar enough
+                shapes.append(np.bincount((shingles & np.uint64(SHAPE_PARTS - 1)).astype(np.int64), minlength=SHAPE_PARTS).astype(np.int32))
+                if 100 * size < percent * (size + 1):  # only an equal set is similar enough
+                    counted.append(None)
+                    others.append(None)
+                    continue
                 end = int(np.searchsorted(shingles, np.uint64((1 << 64) // COUNTED)))
-                counted.append(None if alone else shingles[:end].view(np.int64))
-                others.append(None if alone else shingles[end:end + size + percent * size // -100 + 1].view(np.int64))
+                counted.append(shingles[:end].view(np.int64))
+                others.append(shingles[end:max(end, size + percent * size // -100 + 1)].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(counted, pa.list_(pa.int64())), pa.array(others, pa.list_(pa.int64())), pa.array(shapes, pa.list_(pa.int32()))],
-                ["doc_id", "set_key", "n_shingles", "counted", "others", "shape"])
+                [part.column("doc_id").take(pa.array(filled, pa.int64())), pa.array([_set_key(sets[i]) for i in filled], pa.binary()),
+                 pa.array([len(sets[i]) for i in filled], pa.int64()), pa.array(counted, pa.list_(pa.int64())),
+                 pa.array(others, pa.list_(pa.int64())), pa.array(shapes, pa.list_(pa.int32()))],
+                ["doc_id", "set_key", "n", "counted", "others", "shape"])
     return run
 
 
@@ -125,11 +137,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     a doc_id are judged by their own text. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sets = checkpointed(texts.mapInArrow(
-        _describe(words, percent),
-        "doc_id long, set_key binary, n_shingles long, counted array<long>, others array<long>, shape array<int>"))
-    members = sets.where("set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value(F.struct(F.col("n_shingles").alias("n"), "counted", "others", "shape")).alias("s"))
+    sets = texts.mapInArrow(_describe(words, percent), "doc_id long, set_key binary, n long, counted array<long>, others array<long>, shape array<int>")
+    members = sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.any_value(F.struct("n", "counted", "others", "shape")).alias("s"))
     members = checkpointed(members.select("set_key", "doc_id", "s.*", F.monotonically_increasing_id().alias("set_id")))
     links = _links(texts, _with_prefixes(members, percent), words, percent)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
@@ -137,7 +146,8 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     firsts = parts.join(members, "set_id").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     joined = members.join(parts.join(firsts, "component"), "set_id", "left").select(
         "set_key", F.coalesce("first_id", "doc_id").alias("component_id"))
-    return sets.select("doc_id", "n_shingles", "set_key").join(joined, "set_key", "left").select(
+    keys = texts.mapInArrow(_keys(words), "doc_id long, set_key binary, n_shingles long")
+    return keys.join(joined, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
