@@ -2,16 +2,18 @@
 
 Every draw is a hash of (seed, purpose, row key), never ``rand()``, so results
 do not depend on partitioning and re-running a stage after a lost executor
-gives the same rows. Ranks come from ``assign_positions``, which spreads even a
-three-label ranking over many tasks.
+gives the same rows. Exact numbers of rows are picked by a cut-off hash, found
+from counts, so full rows are neither sorted nor moved.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.constants import DEFAULT_SEED, DEVICE_ERROR, LABELS, VITALS
@@ -92,6 +94,44 @@ def class_distribution(df: DataFrame) -> DataFrame:
     )
 
 
+#: A label's hashes are counted in so many ranges at a time, and looked at one by one once a range holds no more rows.
+HASH_RANGE_BITS = 12
+
+
+def lowest_by_hash(df: DataFrame, quotas: dict[str, int], rank: Column, key: str) -> Column:
+    """A condition that holds for the ``quotas[label]`` rows of each label with the lowest hash (ties: lowest key).
+
+    Finds each label's last such row from counts per range of hashes, narrowed until few rows are left, so no row
+    is moved or sorted. ``rank`` is a hash of 63 bits; ``key`` tells rows apart. Labels without a quota keep none.
+    """
+    rows = df.select("label", rank.alias("rank"), F.col(key).alias("key"))
+    open_ = {lab: (0, quota) for lab, quota in quotas.items() if lab is not None and quota > 0}  # start of the range, rows wanted from it
+    keep, bits = F.lit(False), 63
+    while open_:
+        width, bits = bits, max(bits - HASH_RANGE_BITS, 0)
+        within = {lab: (F.col("label") == lab) & (F.shiftright("rank", width) == start >> width) for lab, (start, _) in open_.items()}
+        counts: dict[str, dict[int, int]] = {lab: {} for lab in open_}
+        ranges = rows.where(reduce(or_, within.values())).groupBy("label", F.shiftright("rank", bits).alias("range")).count()
+        for r in ranges.collect():  # at most 2 ** HASH_RANGE_BITS rows a label
+            counts[r["label"]][r["range"]] = r["count"]
+        for lab, (_, wanted) in list(open_.items()):
+            for place, count in sorted(counts[lab].items()):
+                if count >= wanted:
+                    break
+                wanted -= count
+            else:  # no more rows than wanted
+                keep |= F.col("label") == lab
+                del open_[lab]
+                continue
+            open_[lab] = (place << bits, wanted)
+            if count <= 1 << HASH_RANGE_BITS or bits == 0:
+                few = rows.where((F.col("label") == lab) & (F.shiftright("rank", bits) == place))
+                last = few.orderBy("rank", "key").limit(wanted).agg(F.max(F.struct("rank", "key")).alias("last")).first()["last"]
+                keep |= (F.col("label") == lab) & ((rank < last["rank"]) | ((rank == last["rank"]) & (F.col(key) <= last["key"])))
+                del open_[lab]
+    return F.coalesce(keep, F.lit(False))
+
+
 def balance_classes(df: DataFrame, seed: int = DEFAULT_SEED, key: str = ROW_KEY) -> DataFrame:
     """Keep exactly m rows of each label, m the smallest label count, chosen by seeded hash.
 
@@ -102,13 +142,7 @@ def balance_classes(df: DataFrame, seed: int = DEFAULT_SEED, key: str = ROW_KEY)
     if missing:
         raise ValueError(f"cannot balance classes: no rows labelled {', '.join(missing)}")
     m = min(counts[lab] for lab in LABELS)
-    ranked = assign_positions(
-        df.where(F.col("label").isin(LABELS)),
-        [seeded_hash(seed, "balance", key), F.col(key)],
-        name="_bal_pos",
-        within=["label"],
-    )
-    return ranked.where(F.col("_bal_pos") < m).drop("_bal_pos")
+    return df.where(lowest_by_hash(df, dict.fromkeys(LABELS, m), seeded_hash(seed, "balance", key), key))
 
 
 def seeded_shuffle(df: DataFrame, seed: int = DEFAULT_SEED, key: str = ROW_KEY, name: str = "shuffle_key") -> DataFrame:
@@ -135,10 +169,8 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split`` ('train' or 'test') keeping each label's share, by seeded hash rank."""
     quotas = split_quotas(label_counts(df), test_share)
-    ranked = assign_positions(df, [seeded_hash(seed, "split", key), F.col(key)], name="_split_pos", within=["label"])
-    quota = F.create_map(*[x for lab, q in quotas.items() if lab is not None for x in (F.lit(lab), F.lit(q))])
-    is_test = F.col("_split_pos") < F.coalesce(quota[F.col("label")], F.lit(0))
-    return ranked.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_split_pos")
+    is_test = lowest_by_hash(df, quotas, seeded_hash(seed, "split", key), key)
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def patient_grouped_split(

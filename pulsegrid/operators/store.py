@@ -117,6 +117,15 @@ def newest(records: DataFrame, n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def newest_points(points: DataFrame, n: int) -> DataFrame:
+    """The field rows of the n newest records, so that a listing pivots those alone."""
+    keys = points.where(F.col("measurement") == MEASUREMENT).select(*RECORD_KEY).distinct()
+    top = keys.orderBy(F.desc("time"), F.asc("device_id"), F.asc("final_label")).limit(n)
+    # n rows: a bounded broadcast
+    renamed = F.broadcast(top.select(*[F.col(c).alias(f"_t_{c}") for c in RECORD_KEY]))
+    return points.join(renamed, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in RECORD_KEY], "left_semi")
+
+
 def newest_per_series(records: DataFrame, n: int) -> DataFrame:
     """The n newest records of each (device_id, final_label) series, ranked from 1.
 

@@ -36,8 +36,11 @@ def pivot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scored_records_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Compact field rows into wide records and write them partitioned by UTC date."""
-    wide = store.wide_records(points(spark, data_dir)).select(*WIDE_COLUMNS, "write_seq", "date")
+    """Compact field rows into wide records and write them partitioned by UTC date.
+
+    The hint gathers each date's records in few tasks, several for a large date, so there are few files for a date.
+    """
+    wide = store.wide_records(points(spark, data_dir)).select(*WIDE_COLUMNS, "write_seq", "date").hint("rebalance", "date")
     wide.write.mode("errorifexists").partitionBy("date").parquet(out_dir)
     return spark.read.parquet(out_dir).select(*WIDE_COLUMNS, "write_seq", "date")
 
@@ -65,7 +68,7 @@ def latest_record_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_records(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The n newest records overall, ranked from 1."""
-    top = store.newest(store.pivot_fields(points(spark, data_dir)), n)
+    top = store.newest(store.pivot_fields(store.newest_points(points(spark, data_dir), n)), n)
     return top.select("rank", *store.RECORD_KEY, *VITALS)
 
 
@@ -77,7 +80,7 @@ def recent_records_per_series(spark: SparkSession, data_dir: str, n: int = 100)
 
 def vitals_timeline(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The 30 newest records, oldest first (position 1), with null vitals shown as 0."""
-    top = store.newest(store.pivot_fields(points(spark, data_dir)), n)
+    top = store.newest(store.pivot_fields(store.newest_points(points(spark, data_dir), n)), n)
     # The window runs over the n rows left by the top-n limit only.
     w = Window.orderBy(F.desc("rank"))
     return top.select(
@@ -88,7 +91,7 @@ def vitals_timeline(spark: SparkSession, data_dir: str, n: int = 30) -> DataFram
 
 def list_stored_records(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The newest records with all fields and a trust score, as the records listing returns them."""
-    top = store.record_trust(store.newest(store.pivot_fields(points(spark, data_dir)), limit))
+    top = store.record_trust(store.newest(store.pivot_fields(store.newest_points(points(spark, data_dir), limit)), limit))
     return top.select("rank", *WIDE_COLUMNS, "trust_score")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -64,6 +65,20 @@ def test_split_quotas():
     assert all(abs(q[k] - c * 3 / 15) < 1 for k, c in {"normal_vitals": 7, "critical_vitals": 7, "device_error": 1}.items())
 
 
+@pytest.mark.parametrize("bits", [2, 12])
+def test_lowest_by_hash_keeps_exact_quotas(spark, monkeypatch, bits):
+    monkeypatch.setattr(sampling, "HASH_RANGE_BITS", bits)
+    rows = spark.range(600).select("id", F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 7 == 0, "b").when(F.col("id") < 500, "c").alias("label"))
+    rank = F.when(F.col("id") < 90, F.lit(5).cast("long")).otherwise(F.xxhash64("id").bitwiseAND(F.lit((1 << 63) - 1)))  # many ties
+    quotas, found = {"a": 20, "b": 10_000, "c": 0, None: 3, "absent": 4}, {}
+    kept = rows.where(sampling.lowest_by_hash(rows, quotas, rank, "id"))
+    for r in rows.withColumn("rank", rank).collect():
+        found.setdefault(r.label, []).append((r["rank"], r.id))
+    want = sorted([i for _, i in sorted(found["a"])[:20]] + [i for _, i in found["b"]])
+    assert sorted(r.id for r in kept.collect()) == want
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_table_laws(spark, small):
     labelled = training.label_readings(spark, small)
     n = labelled.count()
