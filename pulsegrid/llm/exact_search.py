@@ -27,6 +27,7 @@ HIGHEST = 5
 SCALE = 256
 SEGMENTS = 2
 BLOCK_ROWS = 1024
+_LOWEST = np.iinfo(np.int64).min
 
 _PLACE = ["part", "q", "block", "c"]
 _ENTRY = "segment int, part long, q int, block long, c int, query_id long, vec_id long, partial long"
@@ -45,10 +46,13 @@ def _blocks(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _partial_scores(batch: pa.RecordBatch, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of the queries and candidates of a meeting, and their partial scores; sums of whole numbers are exact."""
+    """Ids of the queries and candidates of a meeting, and their partial scores in 64-bit whole numbers."""
     queries, ids = (batch.column(f"{n}_ids")[i].values.to_numpy() for n in ("part", "block"))
-    left, right = (batch.column(f"{n}_values")[i].values.to_numpy().astype(float) for n in ("part", "block"))
-    return queries, ids, left.reshape(len(queries), -1) @ right.reshape(len(ids), -1).T
+    left, right = (batch.column(f"{n}_values")[i].values.to_numpy().reshape(len(x), -1) for n, x in (("part", queries), ("block", ids)))
+    # below 2 ** 53 doubles add up exactly, and faster
+    if float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1] < 2 ** 53:
+        return queries, ids, (left.astype(float) @ right.astype(float).T).astype(np.int64)
+    return queries, ids, left @ right.T
 
 
 def _entries(batch: pa.RecordBatch, i: int, q: np.ndarray, c: np.ndarray, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
@@ -62,8 +66,8 @@ def _local_highest(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
         for batch in batches:
             for i in range(batch.num_rows):
                 queries, ids, scores = _partial_scores(batch, i)
-                ranked = np.where(queries[:, None] == ids, -np.inf, scores)
-                c = np.argpartition(-ranked, min(k, len(ids)) - 1, axis=1)[:, :k].ravel()
+                ranked = np.where(queries[:, None] == ids, _LOWEST, scores)
+                c = np.argpartition(ranked, max(len(ids) - k, 0), axis=1)[:, -k:].ravel()
                 q = np.repeat(np.arange(len(queries)), min(k, len(ids)))
                 other = queries[q] != ids[c]
                 yield _entries(batch, i, q[other], c[other], queries, ids, scores)
@@ -74,10 +78,10 @@ def _above_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             queries, ids, scores = _partial_scores(batch, i)
-            cutoffs = np.full(len(queries), -np.inf)
+            shares = np.full(len(queries), _LOWEST)
             for known in batch.column("cutoffs")[i].as_py() or []:
-                cutoffs[known["q"]] = known["cutoff"]
-            q, c = np.nonzero((SEGMENTS * scores >= cutoffs[:, None]) & (queries[:, None] != ids))
+                shares[known["q"]] = -(-known["cutoff"] // SEGMENTS)
+            q, c = np.nonzero((scores >= shares[:, None]) & (queries[:, None] != ids))
             yield _entries(batch, i, q, c, queries, ids, scores)
 
 

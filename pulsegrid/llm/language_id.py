@@ -9,7 +9,6 @@ every text is then scored in Arrow batches.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -29,10 +28,14 @@ SAMPLE_WINDOWS = 4
 EPOCHS = 6
 LEAST_SCORE = 0.3
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ROWS = 32
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; number signs such as ½ and ② are none."""
+    return any(map(str.isalpha, text))
+
+
 @dataclass
 class LanguageModel:
     """Learned weights: one (width, 256, FILTERS) table per width, then the dense layer."""
@@ -123,7 +126,7 @@ def sample_labelled_texts(labelled: DataFrame) -> tuple[list[str], list[str]]:
     start = F.pmod(F.xxhash64("order", "piece"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1) + 1
     pieces = chosen.withColumn("piece", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_WINDOWS)))).select(
         "lang", "order", "piece", F.substring("text", start.cast("int"), F.lit(WINDOW)).alias("text"))
-    rows = [r for r in sorted(pieces.collect()) if _LETTER.search(r["text"])]
+    rows = [r for r in sorted(pieces.collect()) if has_letter(r["text"])]
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 
 
@@ -132,7 +135,7 @@ def _predict(model: LanguageModel | None) -> Callable[[Iterator[pa.RecordBatch]]
         for batch in batches:
             names, scores = [], []
             for text in batch.column("text").to_pylist():
-                if model is None or not text or not _LETTER.search(text):
+                if model is None or not text or not has_letter(text):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -190,7 +190,7 @@ def _decoded_run(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
         start, end = layer.origin(lines[0][0], lines[-1][1])
         for piece in _unpacked(data):
             text = piece.decode("utf-8", "replace")
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end), layer.depth + 1)
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)), layer.depth + 1)  # one span for all
     try:
         text = data.decode()
     except UnicodeDecodeError:
@@ -206,9 +206,12 @@ def _decoded_run(layer: Layer, lines: list[tuple[int, int]]) -> Iterator[Layer]:
 def find_spans(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, depth) of all secrets, by start, then kind; depth 0 stands openly in the text."""
     found: dict[tuple[int, int, int], int] = {}
-    work, seen = [Layer(text, None, None, 0)], set()
-    while work:
-        layer = work.pop()
+    work, seen = [iter([Layer(text, None, None, 0)])], set()
+    while work:  # layers are unwrapped one at a time, so a large unpacked text is never held whole
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
         mark = blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest() if layer.depth else b""
         place = layer.origin(0, len(layer.text)) if layer.text else (0, 0)
         if (mark, place) in seen:
@@ -219,10 +222,10 @@ def find_spans(text: str) -> list[tuple[str, int, int, int]]:
             key = start, KINDS.index(kind), end
             found[key] = min(layer.depth, found.get(key, layer.depth))
         if "%" in layer.text:
-            work += _replaced(layer, _PERCENT, _percent_characters)
+            work.append(iter(_replaced(layer, _PERCENT, _percent_characters)))
         if "\\" in layer.text:
-            work += _replaced(layer, _ESCAPES, _escape_characters)
-        work += _decoded(layer)
+            work.append(iter(_replaced(layer, _ESCAPES, _escape_characters)))
+        work.append(iter(_decoded(layer)))
     return [(KINDS[kind], start, end, depth) for (start, kind, end), depth in sorted(found.items())]
 
 

@@ -256,3 +256,35 @@ def test_copies_of_one_text_do_not_fill_the_quality_sample(spark, monkeypatch):
     copies = spark.range(1000, 1200).select(F.col("id").alias("doc_id"), F.lit(first.text).alias("text"), F.lit(first.quality).alias("quality"), F.lit(0).alias("toxic"))
     _, weights = quality.learn_evidence(texts.unionByName(copies))
     assert weights[0].any()  # both labels are in the sample
+
+
+def test_number_signs_are_no_letters():
+    from pulsegrid.llm.language_id import has_letter
+
+    assert not has_letter("½ ² ② 12 _ …") and has_letter("½ é") and has_letter("日")
+
+
+def test_long_dotted_address_is_one_value(spark):
+    """A made-up address of a megabyte."""
+    from pulsegrid.llm.pseudonyms import EMAIL
+
+    text = "to someone@" + "ab." * 300_000 + "com now"
+    assert spark.createDataFrame([(text,)], "t string").selectExpr(f"length(regexp_extract(t, r'{EMAIL}', 0)) as n").first().n == len(text) - 7
+
+
+def test_unpacked_text_is_read_piece_by_piece():
+    """A made-up secret behind 200 MB of blanks, packed into a short text."""
+    import base64
+    import tracemalloc
+    import zlib
+
+    from pulsegrid.llm.secret_scan import find_spans
+
+    packer = zlib.compressobj()
+    data = b"".join([packer.compress(b" " * (1 << 20)) for _ in range(200)] + [packer.compress(b"password=abcdefgh12345678 "), packer.flush()])
+    text = "see " + base64.b64encode(data).decode() + " end"
+    tracemalloc.start()
+    spans = find_spans(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {kind for kind, start, end, depth in spans if depth} == {"assign"} and peak < 150_000_000

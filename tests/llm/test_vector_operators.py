@@ -39,6 +39,13 @@ def test_exact_search_equals_brute_force(spark, vectors):
     assert sorted(map(tuple, found)) == want
 
 
+def test_exact_search_keeps_every_digit_of_large_scores(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in (rng.integers(1, 9, 8) + 1_000_000).astype(np.float32)], "x") for i in range(120)]
+    found = highest_products(spark.createDataFrame(rows, SCHEMA), "vec_id % 50 = 0").collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 50, 5, lambda a, b: sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(a, b)))
+
+
 def test_neighbours_are_near_brute_force(spark, vectors):
     found = sorted(map(tuple, nearest_neighbours(spark.createDataFrame(vectors + ODD, SCHEMA), "vec_id % 20 = 0").collect()))
     want = brute_force(vectors, 20, 20, lambda a, b: sum(x * y for x, y in zip(a, b)))
