@@ -1,7 +1,7 @@
 """The scoring ensemble: trees, isolation forest, LSTM and fusion gate.
 
 ``fit_ensemble`` trains everything from a training table; ``save`` / ``load``
-keep a bundle (MLlib models, node table, weight tables and scalers as Parquet,
+keep a bundle (trees, node table, weight tables and scalers as Parquet,
 metadata as JSON); the ``score_*`` helpers add model outputs to a DataFrame as
 lazy column expressions and Arrow-batched UDFs, so batch and streaming scoring
 share them.
@@ -48,7 +48,7 @@ class Ensemble:
 
     def status(self) -> list[tuple[str, bool]]:
         return [
-            ("boosted_trees", any(m is not None for m in self.trees.models)),
+            ("boosted_trees", any(self.trees.present())),
             ("isolation_forest", len(self.forest.nodes) > 0),
             ("sequence_model", self.lstm is not None and self.lstm.size == N.lstm_layout().size),
             ("fusion_gate", self.gate is not None and self.gate.size == N.gate_layout().size),
@@ -155,7 +155,7 @@ def fit_ensemble(table: DataFrame, seed: int = 42, tree_rounds: int = trees.ROUN
     split = checkpointed(sampling.stratified_split(table, seed=seed)).withColumn("label_id", label_id(F.col("label")))
     scaler = feat_ops.fit_scaler(split.where(F.col("split") == "train"))
     scaled = checkpointed(feat_ops.apply_scaler(split, scaler)).persist()
-    model = trees.fit(scaled.where(F.col("split") == "train"), rounds=tree_rounds, seed=seed)
+    model = trees.fit(scaled.where(F.col("split") == "train"), rounds=tree_rounds)
     fit_rows = scaled.where((F.col("split") == "train") & F.col("label").isin(LABELS[0], LABELS[1]))
     forest = forest_mod.fit(fit_rows, "shuffle_key", seed=seed)
 
@@ -190,7 +190,7 @@ def fit_ensemble(table: DataFrame, seed: int = 42, tree_rounds: int = trees.ROUN
 
 
 def save(ens: Ensemble, spark: SparkSession, path: str) -> None:
-    ens.trees.save(f"{path}/trees")
+    ens.trees.save(spark, f"{path}/trees")
     spark.createDataFrame(ens.forest.nodes).write.mode("overwrite").parquet(f"{path}/forest_nodes")
     weights = [
         ("lstm", ens.lstm.tolist()), ("gate", ens.gate.tolist()),
@@ -203,7 +203,6 @@ def save(ens: Ensemble, spark: SparkSession, path: str) -> None:
     meta = {
         "features": FEATURES, "labels": LABELS, "sequence_steps": WINDOW_ROWS, "gate_inputs": GATE_COLUMNS,
         "forest_psi": ens.forest.psi, "forest_offset": ens.forest.offset,
-        "trees_present": [m is not None for m in ens.trees.models],
         "lstm_history": ens.lstm_history, "gate_history": ens.gate_history,
     }
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").write.mode("overwrite").text(f"{path}/metadata")
@@ -219,7 +218,7 @@ def load(spark: SparkSession, path: str) -> Ensemble:
     nodes = spark.read.parquet(f"{path}/forest_nodes").toPandas()
     return Ensemble(
         feature_scaler={c: fs[c] for c in FEATURES},
-        trees=trees.BoostedTrees.load(f"{path}/trees", meta["trees_present"]),
+        trees=trees.BoostedTrees.load(spark, f"{path}/trees"),
         forest=forest_mod.Forest(nodes=nodes, psi=int(meta["forest_psi"]), offset=float(meta["forest_offset"])),
         seq_scaler=(w["seq_mean"], w["seq_std"]), lstm=w["lstm"],
         gate_scaler=(w["gate_mean"], w["gate_std"]), gate=w["gate"],
