@@ -6,14 +6,14 @@ threshold. The join keeps every such link's effect on the components exactly:
 1. Shingles are ordered from rare to frequent, by counts over all texts. Two
    linked sets must share a shingle among the first few of this order (the
    prefix). Sets with the same prefix and size form one group.
-2. Every group is compared with one pivot among the groups that it shares
+2. Every group is compared with a few pivots among the groups that it shares
    prefix shingles with, and every member with the first of its group. This
-   settles large groups of copies in as many comparisons as they have members.
+   settles large groups of copies in a few comparisons for each member.
 3. All pairs that share a prefix shingle or a group, have compatible sizes and
    are not joined yet are then expanded to members and compared exactly.
 
-Texts are only read and hashed; what is shuffled are prefixes, and the full sets of
-those texts that are compared.
+Texts are only read and hashed; what is shuffled are prefixes, once, and the full sets
+of those texts that are compared. Hashing again is cheaper than storing prefixes.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.components import connected_components
@@ -34,6 +34,8 @@ COUNT_BITS = 18
 SHAPE_PARTS = 64
 #: Beyond this many texts to read again, they are found by a shuffled join instead of a broadcast one.
 BROADCAST_ROWS = 500_000
+#: Near copies that all differ a little may each miss one pivot; several join nearly all of them at once.
+PIVOTS = 4
 _BATCH = 256
 
 
@@ -67,6 +69,7 @@ def _set_key(shingles: np.ndarray) -> bytes:
 
 def _describe(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed: set[int] = set()  # one prefix for each group is enough
         for part, sets in _sets(batches, words):
             keys, groups, prefixes = [], [], []
             shapes = [np.bincount((s & np.uint64(SHAPE_PARTS - 1)).astype(np.int64), minlength=SHAPE_PARTS).astype(np.int32) for s in sets]
@@ -82,7 +85,8 @@ def _describe(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterato
                 prefix = shingles[np.lexsort((shingles, weights))[:length]]
                 places = np.arange(1, length + 1, dtype=np.uint64)
                 groups.append(int(((prefix ^ np.uint64(size)) * (2 * places + 1)).sum(dtype=np.uint64).view(np.int64)))
-                prefixes.append(prefix.view(np.int64))
+                prefixes.append(None if groups[-1] in listed else (prefix >> np.uint64(16)).view(np.int64))
+                listed.add(groups[-1])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(keys, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
@@ -141,15 +145,17 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
                .groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow())  # at most 2**COUNT_BITS rows
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[buckets["bucket"].to_numpy()] = buckets["texts"].to_numpy()
-    sets = checkpointed(texts.mapInArrow(
+    described = texts.mapInArrow(
         _describe(words, percent, counts),
-        "doc_id long, set_key binary, n_shingles long, prefix_group long, prefix array<long>, shape array<int>"))
+        "doc_id long, set_key binary, n_shingles long, prefix_group long, prefix array<long>, shape array<int>")
+    sets = checkpointed(described.drop("prefix"))
 
     members = sets.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min("prefix_group").alias("prefix_group"),
         F.any_value("shape").alias("shape"))
     members = checkpointed(members.withColumn("set_id", F.monotonically_increasing_id()))
-    links = _links(texts, sets, members, words, percent)
+    postings = described.where("prefix is not null").select(F.posexplode("prefix").alias("place", "shingle"), "prefix_group")
+    links = _links(texts, postings, members, words, percent)
     parts = connected_components(links, "a", "b").withColumnRenamed("node", "set_id")
     firsts = parts.join(members, "set_id").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     joined = members.select("set_key", "set_id", "doc_id").join(parts.join(firsts, "component"), "set_id", "left").select(
@@ -158,28 +164,29 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, sets: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, postings: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set ids that join all that are connected."""
     leads = members.where("prefix_group is not null").groupBy("prefix_group").agg(
-        F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
-    postings = sets.where("prefix is not null").select(
-        F.posexplode("prefix").alias("place", "shingle"), "prefix_group", F.col("n_shingles").alias("n"))
-    # half of the bits are enough to leave out nearly all shingles of a single group
-    half = (F.col("shingle").bitwiseAND(0xFFFFFFFF)).alias("half")
-    spread = postings.groupBy(half).agg(F.min("prefix_group").alias("first"), F.max("prefix_group").alias("last"))
-    several_groups = spread.where("first != last").select("half")
-    shared = checkpointed(postings.withColumn("half", half).join(several_groups, "half", "left_semi").drop("half").distinct())
-    pivots = shared.groupBy("shingle").agg(F.min(F.struct("prefix_group", "n", "place")).alias("pivot"))
+        F.min("set_id").alias("lead"), F.max("set_id").alias("last"), F.min("n").alias("n"))
+    same = Window.partitionBy("shingle")
+    several_groups = F.min("prefix_group").over(same) != F.max("prefix_group").over(same)
+    shared = postings.withColumn("several", several_groups).where("several").drop("several").distinct()
+    shared = checkpointed(shared.join(leads.select("prefix_group", "n"), "prefix_group"))
+    drawn = [F.min(F.struct(F.xxhash64("prefix_group", F.lit(i)).alias("draw"), "prefix_group", "n", "place")) for i in range(PIVOTS)]
+    pivots = shared.groupBy("shingle").agg(*[d.alias(f"p{i}") for i, d in enumerate(drawn)]).select(
+        "shingle", F.explode(F.array_distinct(F.transform(F.array(*[f"p{i}" for i in range(PIVOTS)]), lambda p: p.dropFields("draw")))).alias("pivot"))
 
     # from its first common shingle on, each set must still hold as many as the two have to share
     fits = f"{100 + percent} * least({{n}} - {{place}}, {{m}} - {{spot}}) >= {percent} * ({{n}} + {{m}})"
     stars = (shared.join(pivots, "shingle").where("prefix_group != pivot.prefix_group").where(fits.format(n="n", place="place", m="pivot.n", spot="pivot.place"))
              .groupBy("prefix_group", "pivot.prefix_group").count().toDF("prefix_group", "pivot", "common")
-             .groupBy("prefix_group").agg(F.max_by("pivot", F.struct("common", "pivot")).alias("pivot")))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("prefix_group").orderBy(F.desc("common"), "pivot")))
+             .where(F.col("rank") <= PIVOTS))
     tops = leads.select(F.col("prefix_group").alias("pivot"), F.col("lead").alias("a"))
     several = leads.where("lead != last")
     within = members.join(several, "prefix_group").where("set_id != lead").select(F.col("lead").alias("a"), F.col("set_id").alias("b"))
-    first = stars.join(tops, "pivot").join(leads, "prefix_group").select("a", F.col("lead").alias("b")).unionByName(within)
+    first = stars.join(tops, "pivot").join(leads, "prefix_group").select(
+        F.least("a", "lead").alias("a"), F.greatest("a", "lead").alias("b")).distinct().unionByName(within)
     first = _similar(first, members, texts, words, percent)
 
     # what the first comparisons joined shares a label, so the rest compares only across labels
