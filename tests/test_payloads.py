@@ -149,3 +149,9 @@ def test_timestamps_match_rules(spark, small):
             assert r.epoch_seconds == math.floor((ts - datetime(1970, 1, 1)).total_seconds())
         if isinstance(value, str):
             assert r.raw == value
+
+
+def test_payload_is_read_once_for_all_uses(spark, tiny, capsys):
+    serving.normalize_readings(spark, tiny).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("$.history") == 1
