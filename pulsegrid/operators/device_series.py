@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pulsegrid.constants import VITALS, WINDOW_ROWS
 from pulsegrid.operators.ranking import assign_positions
 from pulsegrid.operators.windows import recompute_window_deltas, rolling_columns
+from pulsegrid.session import checkpointed
 
 DEFAULT_CHUNK_ROWS = 250_000
 HISTORY_LIMIT = 120
@@ -42,8 +43,9 @@ def device_series(readings: DataFrame) -> DataFrame:
         F.when(F.col("is_current"), F.col("patient_id")).alias("patient_id"),
         F.when(F.col("is_current"), F.col("ts")).alias("ts"), *VITALS,
     )
+    # sorting reads its input twice, first to find the ranges; without a copy all bodies would be parsed again
     return assign_positions(
-        series, ["received_at", "payload_id", "is_current", "position"], name="g", within=["device_id"]
+        checkpointed(series), ["received_at", "payload_id", "is_current", "position"], name="g", within=["device_id"]
     )
 
 

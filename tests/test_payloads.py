@@ -8,7 +8,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from pulsegrid.operators.device_series import device_series
 from pulsegrid.plans import serving
 from tests import payload_reference as ref
 
@@ -155,3 +157,19 @@ def test_payload_is_read_once_for_all_uses(spark, tiny, capsys):
     serving.normalize_readings(spark, tiny).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("$.history") == 1
+
+
+def test_series_computes_each_reading_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return float(x)
+
+    vitals = [F.udf(count, "double")("id").alias("temperature"), *[F.lit(1.0).alias(v) for v in ref.VITALS[1:]]]
+    readings = spark.range(500).select(
+        F.col("id").alias("payload_id"), F.timestamp_seconds("id").alias("received_at"), F.lit(True).alias("is_current"),
+        F.lit(-1).alias("position"), F.lit("d").alias("series_device"), F.lit("p").alias("patient_id"),
+        F.timestamp_seconds("id").alias("ts"), *vitals)
+    assert [(r.g, r.temperature) for r in device_series(readings).orderBy("g").collect()] == [(i, float(i)) for i in range(500)]
+    assert computed.value == 500
