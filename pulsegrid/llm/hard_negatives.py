@@ -141,16 +141,23 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
 
     count = max(1, -(-sum(r["count"] for r in lengths) // SHARD_ROWS))
     row = F.struct("vec_id", "label", "vector")
+    # a task merges what its shards find, so a few tasks for each core write less than one for each shard
+    tasks = min(count, 2 * vectors.sparkSession.sparkContext.defaultParallelism)
     shards = checkpointed(rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias("shard")).agg(F.collect_list(row).alias("rows")).select(
-        "shard", F.col("rows.vec_id").alias("ids"), F.col("rows.label").alias("labels"), F.flatten("rows.vector").alias("values")))
+        "shard", F.col("rows.vec_id").alias("ids"), F.col("rows.label").alias("labels"), F.flatten("rows.vector").alias("values")
+    ).repartitionByRange(tasks, "shard"))
     anchors = rows.where(is_anchor)
     parts = max(1, -(-anchors.count() // ANCHOR_ROWS))
 
     def meet(asked: DataFrame, columns: list[str]) -> DataFrame:
-        """Every part of the anchors beside every shard."""
+        """Every part of the anchors beside every shard.
+
+        Tasks that hold shards read the parts one after the other. A join on shard numbers would copy
+        the anchors for each shard first, and send all copies through the driver when the anchors seem few.
+        """
         part = F.pmod(F.xxhash64("vec_id", F.lit("part")), F.lit(parts)).alias("part")
-        return asked.groupBy(part).agg(F.collect_list(F.struct(*columns)).alias("anchors")).withColumn(
-            "shard", F.explode(F.sequence(F.lit(0), F.lit(count - 1)).cast("array<long>"))).join(shards, "shard")
+        dealt = asked.groupBy(part).agg(F.collect_list(F.struct(*columns)).alias("anchors"))
+        return shards.crossJoin(dealt.hint("shuffle_replicate_nl"))
 
     near = meet(anchors, ["vec_id", "label", "vector"]).mapInArrow(_searches(True, positives, percents), _FOUND)
     near = _best(near, positives, "anchor_id").groupBy(F.col("anchor_id").alias("vec_id")).agg(

@@ -48,5 +48,15 @@ def test_search_stops_before_reading_all():
     assert places.tolist() == [3999, 3998, 3997, 3996, 3995] and scores[0] == 2 * 3999
 
 
+def test_anchors_are_not_copied_for_each_shard(spark, monkeypatch):
+    """Copies for all shards would fill the driver when Spark takes the anchors for a small table."""
+    monkeypatch.setattr(mining, "SHARD_ROWS", 10)
+    rows = [(i, [float(i % 7), float(i % 5), 1.0], i % 2, "x") for i in range(100)]
+    found = mining.hard_negatives(spark.createDataFrame(rows, SCHEMA), "vec_id % 20 = 0")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(spark):
     assert mining.hard_negatives(spark.createDataFrame([], SCHEMA), "vec_id % 2 = 0").collect() == []
