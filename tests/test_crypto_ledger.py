@@ -42,6 +42,11 @@ def test_oaep_round_trip_and_wrong_key(spark, keys):
     assert rsa.oaep_decrypt(other, wrapped) is None
 
 
+def test_powers_equal_python_integers():
+    for base, exponent, modulus in [(5, 0, 7), (0, 3, 7), (2 ** 2040 + 9, 2 ** 1023 + 5, 2 ** 1024 - 105), (3, 2 ** 70, 2 ** 61 - 1), (9, 5, 64)]:
+        assert rsa.power(base, exponent, modulus) == pow(base, exponent, modulus)
+
+
 def test_wrapped_key_opens_with_standard_oaep(spark, keys):
     """The JDK's RSA/OAEP with SHA-256 and MGF1-SHA-256 unwraps what we wrap."""
     jvm = spark.sparkContext._jvm
