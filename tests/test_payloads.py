@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.device_series import device_series
 from pulsegrid.plans import serving
+from pulsegrid.sources import payloads
 from tests import payload_reference as ref
 
 
@@ -153,6 +154,18 @@ def test_timestamps_match_rules(spark, small):
             assert r.raw == value
 
 
+def test_parsed_payloads_carry_readings_instead_of_bodies(spark):
+    # Request bodies made up for the test; keys that differ only in case are different fields.
+    bodies = ['{"temp": "", "Temp": "37.5", "hr": 80, "note": "[]", "history": [{"HR": "81", "rr": 12}, 5, {}]}',
+              '[{"SpO2": 97}, 7, {"spo2": "1e999"}]', '[{"oxygen": 96}, null, {"spo2": 98.5, "history": 0}]']
+    raw = spark.createDataFrame([(i, "2026-03-01", "/api/vitals", b) for i, b in enumerate(bodies)], "payload_id long, received_at string, route string, body string")
+    parsed = payloads.parse_payloads(raw).selectExpr("payload_id", "reason", "current.vitals", "transform(items, x -> x.vitals) AS earlier")
+    assert sorted(map(tuple, parsed.collect())) == [
+        (0, None, [37.5, 80.0, 0.0, 0.0], [[0.0, 81.0, 0.0, 12.0], [0.0] * 4]),
+        (1, "bad_value", [0.0, 0.0, None, 0.0], [[0.0, 0.0, 97.0, 0.0]]),
+        (2, None, [0.0, 0.0, 98.5, 0.0], [[0.0, 0.0, 96.0, 0.0]])]
+
+
 def test_payload_is_read_once_for_all_uses(spark, tiny, capsys):
     serving.normalize_readings(spark, tiny).explain("extended")
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
